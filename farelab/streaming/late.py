@@ -1,0 +1,78 @@
+"""Which fare events the silver and gold watermarks drop as late.
+
+Re-expressed as a batch job over bronze rows: messages are assigned to the
+micro-batch their broker time falls in (one per trigger interval); the
+watermark of a micro-batch is the largest event time of all earlier
+micro-batches minus the delay, and an event older than that is late.
+The gold layer is modelled as reading silver's output of each micro-batch
+as one micro-batch of its own.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from farelab.operators.events import dedup_events, valid_fares
+from farelab.operators.metrics import interval_micros
+from farelab.sources.tables import bounded_broadcast
+
+
+def _watermarks(rows: DataFrame, delay: str) -> DataFrame:
+    """Watermark per micro-batch: running max of earlier batches minus delay.
+
+    One row per micro-batch, so the ordered window runs over the batch
+    table (time span / trigger interval rows), not over the events.
+    """
+    per_batch = rows.groupBy("_batch").agg(F.max("event_time").alias("_batch_max"))
+    earlier = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
+    return per_batch.select(
+        "_batch",
+        (F.max("_batch_max").over(earlier) - F.expr(f"INTERVAL {delay}")).alias("watermark"),
+    )
+
+
+def _late(rows: DataFrame, delay: str, layer: str, trigger_us: int) -> tuple[DataFrame, DataFrame]:
+    marks = bounded_broadcast(_watermarks(rows, delay))
+    tagged = rows.join(marks, "_batch", "left")
+    is_late = F.coalesce(F.col("event_time") < F.col("watermark"), F.lit(False))
+    late = tagged.filter(is_late).select(
+        F.lit(layer).alias("layer"),
+        "event_id",
+        "event_time",
+        "kafka_timestamp",
+        F.timestamp_micros(F.col("_batch") * F.lit(trigger_us)).alias("micro_batch_start"),
+        "watermark",
+        ((F.unix_micros("watermark") - F.unix_micros("event_time")) / F.lit(1e6)).alias("seconds_behind_watermark"),
+    )
+    kept = tagged.filter(~is_late).drop("watermark")
+    return late, kept
+
+
+def late_fare_rows(
+    bronze: DataFrame, trigger: str = "30 seconds", delay: str = "10 minutes"
+) -> DataFrame:
+    """Side table of events dropped as late, by layer ('silver' or 'gold')."""
+    trigger_us = interval_micros(trigger)
+    rows = bronze.withColumn("_batch", F.floor(F.unix_micros("kafka_timestamp") / F.lit(trigger_us)))
+    # The silver watermark sees every message it reads, valid or not.
+    marks = bounded_broadcast(_watermarks(rows, delay))
+    tagged = valid_fares(rows).join(marks, "_batch", "left")
+    is_late = F.coalesce(F.col("event_time") < F.col("watermark"), F.lit(False))
+    silver_late = tagged.filter(is_late).select(
+        F.lit("silver").alias("layer"),
+        "event_id",
+        "event_time",
+        "kafka_timestamp",
+        F.timestamp_micros(F.col("_batch") * F.lit(trigger_us)).alias("micro_batch_start"),
+        "watermark",
+        ((F.unix_micros("watermark") - F.unix_micros("event_time")) / F.lit(1e6)).alias("seconds_behind_watermark"),
+    )
+    survivors = dedup_events(tagged.filter(~is_late).drop("watermark"))
+    gold_late, _ = _late(survivors.filter(F.col("event_time").isNotNull()), delay, "gold", trigger_us)
+    return silver_late.unionByName(gold_late)
+
+
+def late_row_counts(late: DataFrame) -> DataFrame:
+    """Number of late events per layer."""
+    return late.groupBy("layer").agg(F.count(F.lit(1)).alias("late_rows"))
