@@ -183,6 +183,11 @@ def booking_lead_curve(bookings: DataFrame) -> DataFrame:
     )
 
 
+def _edge_bin(value, edges):
+    """Index of the bin of ``value`` among sorted ``edges``, as text."""
+    return F.size(F.filter(edges, lambda e: value.cast("double") > e)).cast("string")
+
+
 def population_stability(
     baseline: DataFrame,
     current: DataFrame,
@@ -208,12 +213,7 @@ def population_stability(
         parts = [
             F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("bin")) for c in categorical
         ] + [
-            F.struct(
-                F.lit(c).alias("feature"),
-                F.size(F.filter(F.col(f"_e_{c}"), lambda e, col=c: F.col(col).cast("double") > e))
-                .cast("string")
-                .alias("bin"),
-            )
+            F.struct(F.lit(c).alias("feature"), _edge_bin(F.col(c), F.col(f"_e_{c}")).alias("bin"))
             for c in numeric
         ]
         return (

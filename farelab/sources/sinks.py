@@ -34,9 +34,15 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
-    """Replace only the partitions present in ``df``; others stay untouched."""
+    """Replace only the partitions present in ``df``; others stay untouched.
+
+    Rows are first hash-partitioned by the partition columns, so each stored
+    partition is written by one task as one file instead of one small file
+    per task.
+    """
     (
-        df.write.mode("overwrite")
+        df.repartition(*partition_by)
+        .write.mode("overwrite")
         .format(fmt)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)

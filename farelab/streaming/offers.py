@@ -12,7 +12,7 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -184,3 +184,46 @@ def surge_alerts_stream(
             GroupStateTimeout.EventTimeTimeout,
         )
     )
+
+
+def drain_surge_state(
+    spark: SparkSession, checkpoint: str, threshold_percent: float = SURGE_THRESHOLD_PERCENT
+) -> DataFrame:
+    """Alerts for observations still waiting in state when input has ended.
+
+    Reads the query's keyed state through Spark's state data source and
+    compares each waiting observation, in scrape-time order, with the one
+    before it (the key's last compared observation first). Use it to finish
+    a backfill whose input is complete; the drained query is then done and
+    must not be resumed, or it would compare those observations again.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    keyed = state.select(
+        *[F.col(f"key.{c}").alias(c) for c in OFFER_KEY],
+        F.col("value.groupState.last_micros").alias("last_us"),
+        F.col("value.groupState.last_price").alias("last_price"),
+        F.from_json("value.groupState.pending", "map<string,bigint>").alias("pending"),
+    ).filter(F.size("pending") > 0)
+    waiting = keyed.select(
+        *OFFER_KEY, F.explode("pending").alias("us", "price")
+    ).select(*OFFER_KEY, F.col("us").cast("bigint").alias("us"), "price", F.lit(True).alias("waiting"))
+    compared = keyed.filter(F.col("last_price").isNotNull()).select(
+        *OFFER_KEY, F.col("last_us").alias("us"), F.col("last_price").alias("price"), F.lit(False).alias("waiting")
+    )
+    w = Window.partitionBy(*OFFER_KEY).orderBy("us")
+    rows = waiting.unionByName(compared).withColumn("previous_price", F.lag("price").over(w))
+    surge = (
+        F.col("waiting")
+        & F.col("previous_price").isNotNull()
+        & (F.lit(100) * (F.col("price") - F.col("previous_price")) >= F.lit(threshold_percent) * F.col("previous_price"))
+    )
+    return rows.filter(surge).select(
+        *OFFER_KEY,
+        F.timestamp_micros("us").alias("scrape_timestamp"),
+        "price",
+        "previous_price",
+        F.when(
+            F.col("previous_price") != 0,
+            F.lit(100.0) * (F.col("price") - F.col("previous_price")) / F.col("previous_price"),
+        ).alias("price_change_percent"),
+    )
