@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from farelab.functions.calendar import iso_date
 from farelab.functions.prices import is_positive_finite
+from farelab.operators.shaping import evaluate_once
 from farelab.functions.text import capitalize_words, clean_text, join_route, standard_city
 from farelab.sources.schemas import (
     BRONZE_SCHEMA,
@@ -31,15 +32,14 @@ def bronze_events(messages: DataFrame, ingested_at: Column | None = None) -> Dat
     with the fixed event schema, so an absent or wrongly typed field is NULL
     and a payload that is not one complete object gives NULL in every field.
     """
-    payload = F.col("value").cast("string")
-    parsed = F.from_json(payload, EVENT_SCHEMA)
     stamp = ingested_at if ingested_at is not None else F.current_timestamp()
-    return messages.select(
+    decoded = messages.select(
         F.col("key").cast("string").alias("kafka_key"),
-        payload.alias("payload"),
+        F.col("value").cast("string").alias("payload"),
         F.col("timestamp").alias("kafka_timestamp"),
-        parsed.alias("e"),
-    ).select(
+    )
+    parsed = evaluate_once(decoded, "e", F.from_json(F.col("payload"), EVENT_SCHEMA))
+    return parsed.select(
         "kafka_key",
         "payload",
         "kafka_timestamp",

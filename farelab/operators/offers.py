@@ -19,6 +19,7 @@ from farelab.functions.json import parse_object
 from farelab.functions.prices import price_band, variant_price
 from farelab.functions.text import join_route
 from farelab.functions.times import parse_leg_time
+from farelab.operators.shaping import evaluate_once
 from farelab.sources.tables import bounded_broadcast
 
 _BLANK = r"^\s*$"
@@ -35,16 +36,15 @@ def parse_searches(files: DataFrame) -> DataFrame:
     ``error_message``. ``corrupt``: the content is not exactly one complete
     JSON object. ``error``: it parses and has a non-null top-level ``error``.
     """
-    doc = parse_object(F.col("content"))
+    files = evaluate_once(files, "doc", parse_object(F.col("content")))
+    doc = F.col("doc")
     err = _get(doc, "$.error", "variant")
     has_error = err.isNotNull() & ~F.is_variant_null(err)
     status = F.when(doc.isNull(), F.lit("corrupt")).when(has_error, F.lit("error")).otherwise(F.lit("ok"))
     message = F.when(
         has_error, F.coalesce(_get(doc, "$.error", "string"), F.to_json(err))
     )
-    return files.withColumns({"doc": doc}).withColumns(
-        {"status": status, "error_message": message}
-    )
+    return files.withColumns({"status": status, "error_message": message})
 
 
 def payload_rejects(files: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ def offer_rows(files: DataFrame) -> DataFrame:
     """
     searches = valid_searches(files)
     its = _itineraries(F.col("doc"))
-    with_min = searches.withColumn("_its", its).withColumn(
+    with_min = evaluate_once(searches, "_its", its).withColumn(
         "min_search_price",
         F.array_min(F.transform(F.filter(F.col("_its"), _has_legs), lambda it: it["price"])),
     )

@@ -13,11 +13,11 @@ from farelab.sources.schemas import (
     ROUTE_SCHEMA,
     SEARCH_FILE_SCHEMA,
 )
-from farelab.sources.tables import read_table
+from farelab.sources.tables import read_table, spread_small_scan
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "fare_messages", MESSAGE_SCHEMA)
+    return spread_small_scan(read_table(spark, data_dir, "fare_messages", MESSAGE_SCHEMA))
 
 
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def fare_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "search_files", SEARCH_FILE_SCHEMA)
+    return spread_small_scan(read_table(spark, data_dir, "search_files", SEARCH_FILE_SCHEMA))
 
 
 def searches(spark: SparkSession, data_dir: str) -> DataFrame:

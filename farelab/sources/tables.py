@@ -96,3 +96,16 @@ def with_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
     return df.withColumn(key, F.lit(1)).join(
         F.broadcast(scalars.limit(1).withColumn(key, F.lit(1))), key
     ).drop(key)
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has task slots.
+
+    A large table is read in many splits already and is returned unchanged;
+    a small one stored as a single row group would otherwise be parsed by
+    one task. Only the latter pays for a (small) round-robin shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
