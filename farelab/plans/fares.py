@@ -105,9 +105,15 @@ def quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return Q.quality_report(bronze)
 
 
-def late_fare_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events the silver and gold watermarks drop as late (30 s micro-batches)."""
-    return _late_rows(C.bronze(spark, data_dir))
+def late_fare_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Events the silver and gold watermarks drop as late (30 s micro-batches).
+
+    Bronze is stored once first: the analysis reads it several times, and
+    reading parsed columns beats parsing every message again.
+    """
+    path = f"{out_dir or run_dir(spark, 'late')}/bronze"
+    C.bronze(spark, data_dir).write.mode("overwrite").parquet(path)
+    return _late_rows(spark.read.schema(BRONZE_SCHEMA).parquet(path))
 
 
 def daily_metrics_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -36,12 +36,12 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by
 def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
     """Replace only the partitions present in ``df``; others stay untouched.
 
-    Rows are first hash-partitioned by the partition columns, so each stored
-    partition is written by one task as one file instead of one small file
-    per task.
+    Rows are rebalanced by the partition columns first: adaptive execution
+    groups each stored partition into few files, splits a skewed one (a hot
+    route) across several tasks and merges small ones.
     """
     (
-        df.repartition(*partition_by)
+        df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .format(fmt)
         .option("partitionOverwriteMode", "dynamic")
@@ -90,16 +90,14 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
-def archive_payloads(archive: DataFrame, path: str, files_per_partition: int = 4) -> None:
+def archive_payloads(archive: DataFrame, path: str) -> None:
     """Append responses partitioned by scrape date and route code.
 
-    Rows are spread over ``files_per_partition`` writers per partition by a
-    hash of their identity, so many responses share a file while a hot route
-    is still written by several tasks.
+    Rebalancing by the partition columns makes many responses share a file,
+    while adaptive execution still splits a hot route over several tasks.
     """
-    salt = F.pmod(F.xxhash64("route_code", "travel_date", "scrape_stamp", "search_id"), F.lit(files_per_partition))
     (
-        archive.repartition("scrape_date", "route_code", salt)
+        archive.hint("rebalance", "scrape_date", "route_code")
         .write.mode("append")
         .partitionBy("scrape_date", "route_code")
         .parquet(path)
@@ -108,7 +106,13 @@ def archive_payloads(archive: DataFrame, path: str, files_per_partition: int = 4
 
 def append_offers_csv(offers: DataFrame, path: str) -> None:
     """Append offers as CSV with header, one folder per scrape date."""
-    offers.write.mode("append").options(**CSV_OPTIONS).partitionBy("scrape_date").csv(path)
+    (
+        offers.hint("rebalance", "scrape_date")
+        .write.mode("append")
+        .options(**CSV_OPTIONS)
+        .partitionBy("scrape_date")
+        .csv(path)
+    )
 
 
 def publish_messages(messages: DataFrame, target: str, fmt: str = "parquet", options: dict | None = None) -> None:

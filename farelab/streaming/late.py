@@ -15,25 +15,42 @@ from pyspark.sql import functions as F
 
 from farelab.operators.events import dedup_events, valid_fares
 from farelab.operators.metrics import interval_micros
-from farelab.sources.tables import bounded_broadcast
 
 
-def _watermarks(rows: DataFrame, delay: str) -> DataFrame:
+_DAY_US = 86_400_000_000
+
+
+def _watermarks(rows: DataFrame, delay: str, trigger_us: int) -> DataFrame:
     """Watermark per micro-batch: running max of earlier batches minus delay.
 
-    One row per micro-batch, so the ordered window runs over the batch
-    table (time span / trigger interval rows), not over the events.
+    The batch tables are joined without a hint: they are derived, so their
+    size is known only at run time, where adaptive execution broadcasts them
+    when small. A two-level running maximum: micro-batches are grouped by day, the
+    maximum of all earlier days is carried in from a per-day table (one row
+    per day), and the running maximum within a day is a window partitioned
+    by day. No single task sees every micro-batch.
     """
-    per_batch = rows.groupBy("_batch").agg(F.max("event_time").alias("_batch_max"))
-    earlier = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
-    return per_batch.select(
+    per_batch = rows.groupBy("_batch").agg(F.max("event_time").alias("_batch_max")).withColumn(
+        "_day", F.floor(F.col("_batch") * F.lit(trigger_us) / F.lit(_DAY_US))
+    )
+    earlier_days = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (
+        per_batch.groupBy("_day")
+        .agg(F.max("_batch_max").alias("_day_max"))
+        .select("_day", F.max("_day_max").over(earlier_days).alias("_carry"))
+    )
+    earlier_in_day = Window.partitionBy("_day").orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
+    return per_batch.join(carry, "_day").select(
         "_batch",
-        (F.max("_batch_max").over(earlier) - F.expr(f"INTERVAL {delay}")).alias("watermark"),
+        (
+            F.greatest(F.max("_batch_max").over(earlier_in_day), F.col("_carry"))
+            - F.expr(f"INTERVAL {delay}")
+        ).alias("watermark"),
     )
 
 
 def _late(rows: DataFrame, delay: str, layer: str, trigger_us: int) -> tuple[DataFrame, DataFrame]:
-    marks = bounded_broadcast(_watermarks(rows, delay))
+    marks = _watermarks(rows, delay, trigger_us)
     tagged = rows.join(marks, "_batch", "left")
     is_late = F.coalesce(F.col("event_time") < F.col("watermark"), F.lit(False))
     late = tagged.filter(is_late).select(
@@ -56,7 +73,7 @@ def late_fare_rows(
     trigger_us = interval_micros(trigger)
     rows = bronze.withColumn("_batch", F.floor(F.unix_micros("kafka_timestamp") / F.lit(trigger_us)))
     # The silver watermark sees every message it reads, valid or not.
-    marks = bounded_broadcast(_watermarks(rows, delay))
+    marks = _watermarks(rows, delay, trigger_us)
     tagged = valid_fares(rows).join(marks, "_batch", "left")
     is_late = F.coalesce(F.col("event_time") < F.col("watermark"), F.lit(False))
     silver_late = tagged.filter(is_late).select(
