@@ -310,3 +310,31 @@ def archive_rows(files: DataFrame) -> DataFrame:
         F.coalesce(F.col("search_id"), F.lit("no_search_id")).alias("search_id"),
         "content",
     )
+
+
+def price_insight_history(files: DataFrame) -> DataFrame:
+    """The fare history each response reports, merged across searches.
+
+    Every response carries ``price_insights.price_history`` as
+    [epoch seconds, price] pairs; repeated searches of a route and travel
+    date report overlapping histories. One row per route, travel date,
+    currency and UTC history date: the price reported by the newest search
+    (ties to the lower price) and the number of searches reporting that day.
+    Pairs that are not two numbers are ignored.
+    """
+    s = valid_searches(files)
+    pairs = _get(F.col("doc"), "$.price_insights.price_history", "array<array<double>>")
+    points = s.select(
+        "route", "travel_date", "currency", "scrape_timestamp", F.explode(pairs).alias("pair")
+    ).filter(
+        (F.size("pair") == 2) & F.col("pair")[0].isNotNull() & F.col("pair")[1].isNotNull()
+    )
+    day = F.date_from_unix_date(F.floor(F.col("pair")[0] / F.lit(86_400)).cast("int"))
+    rows = points.select(
+        "route", "travel_date", "currency", "scrape_timestamp",
+        day.alias("history_date"), F.col("pair")[1].alias("price"),
+    )
+    newest = F.max_by(F.col("price"), F.struct(F.col("scrape_timestamp"), -F.col("price")))
+    return rows.groupBy("route", "travel_date", "currency", "history_date").agg(
+        newest.alias("price"), F.count(F.lit(1)).alias("searches")
+    )

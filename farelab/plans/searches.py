@@ -205,3 +205,9 @@ def weekend_holiday_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.approx_distinct_offers(C.offer_table(spark, data_dir))
+
+
+def price_insight_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare history reported inside the responses, one row per route,
+    travel date, currency and day."""
+    return O.price_insight_history(C.search_files(spark, data_dir))

@@ -141,3 +141,52 @@ def test_flatten_has_31_columns(spark, files):
     flat = O.flatten_offers(files, routes, holidays)
     assert len(flat.columns) == 32 and flat.count() == 6
     assert flat.filter(F.col("source_city") == "Alder").count() == 5
+
+
+def test_price_insight_history_merges_searches(spark):
+    # Made-up responses: two searches of one route and date report overlapping histories.
+    day = 86_400
+    a = response("s1", "2026-03-01 10:00:00 UTC", "AAA", "BBB", "2026-03-20", best=..., other=...,
+                 price_insights={"price_history": [[20 * day, 500], [21 * day, 510], [22 * day]]})
+    b = response("s2", "2026-03-02 10:00:00 UTC", "AAA", "BBB", "2026-03-20", best=..., other=...,
+                 price_insights={"price_history": [[21 * day + 60, 520], [23 * day, 530]]})
+    files = spark.createDataFrame(
+        [("a", dt.datetime(2026, 3, 1), len(a), a), ("b", dt.datetime(2026, 3, 2), len(b), b)], SEARCH_FILE_SCHEMA
+    )
+    got = {r.history_date: (r.price, r.searches) for r in O.price_insight_history(files).collect()}
+    epoch = dt.date(1970, 1, 1)
+    assert got == {
+        epoch + dt.timedelta(days=20): (500.0, 1),
+        epoch + dt.timedelta(days=21): (520.0, 2),
+        epoch + dt.timedelta(days=23): (530.0, 1),
+    }
+
+
+def test_price_insight_history_matches_brute_force(spark, sf_dir):
+    """Compare with a plain-Python reading of every stored response."""
+    import json as _json
+
+    from farelab.plans import common as C
+    from farelab.plans import searches as S
+
+    best = {}
+    for r in C.search_files(spark, sf_dir).select("content").collect():
+        try:
+            doc = _json.loads(r.content)
+        except ValueError:
+            continue
+        if not isinstance(doc, dict) or doc.get("error") is not None:
+            continue
+        p = doc["search_parameters"]
+        stamp = doc["search_metadata"]["created_at"]
+        for pair in (doc.get("price_insights") or {}).get("price_history") or []:
+            key = (f"{p['departure_id']}-{p['arrival_id']}", p["outbound_date"], p["currency"], int(pair[0]) // 86_400)
+            cur = best.get(key)
+            cand = (stamp, -pair[1])
+            best[key] = (max(cur[0], cand), cur[1] + 1) if cur else (cand, 1)
+    got = S.price_insight_history(spark, sf_dir).collect()
+    assert len(got) == len(best)
+    for r in got:
+        key = (r.route, r.travel_date.isoformat(), r.currency, (r.history_date - dt.date(1970, 1, 1)).days)
+        (stamp, neg_price), n = best[key]
+        assert r.price == -neg_price and r.searches == n
