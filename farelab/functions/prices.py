@@ -11,18 +11,25 @@ LOW_MAX = 5000
 MEDIUM_MAX = 10000
 
 
-def variant_price(v: Column) -> Column:
+def variant_price(v: Column, decimal_text: bool = False) -> Column:
     """Whole-number fare from a JSON price held as a variant.
 
-    A JSON number is truncated toward zero. A JSON string keeps only its
-    digits 0-9 read as one whole number, so sign and decimal point are lost
-    ("6,200.50" gives 620050). A string without digits, JSON null, any other
-    kind of value or an absent member gives NULL.
+    A JSON number is truncated toward zero. By default a JSON string keeps
+    only its digits 0-9 read as one whole number, so sign and decimal point
+    are lost ("6,200.50" gives 620050). With ``decimal_text`` a string is
+    read as a number instead: grouping commas and symbols are dropped, a
+    leading minus and the decimal point kept, then truncated ("6,200.50"
+    gives 6200). A string without digits, JSON null, any other kind of value
+    or an absent member gives NULL.
     """
     kind = F.schema_of_variant(v)
     as_text = F.try_variant_get(v, "$", "string")
-    digits = F.regexp_replace(as_text, r"[^0-9]", "")
-    from_text = F.when(digits != "", digits.try_cast("bigint"))
+    if decimal_text:
+        number = F.regexp_extract(F.regexp_replace(as_text, ",", ""), r"-?[0-9]+(\.[0-9]+)?", 0)
+        from_text = F.when(number != "", number.try_cast("decimal(38,9)").try_cast("bigint"))
+    else:
+        digits = F.regexp_replace(as_text, r"[^0-9]", "")
+        from_text = F.when(digits != "", digits.try_cast("bigint"))
     numeric = kind.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)")
     from_number = F.coalesce(
         F.try_variant_get(v, "$", "decimal(38,9)").try_cast("bigint"),

@@ -164,6 +164,20 @@ def events_to_messages(events: DataFrame, timestamp: Column | None = None) -> Da
     )
 
 
+def merge_events(*frames: DataFrame) -> DataFrame:
+    """Union fare events from several sources by column name.
+
+    Each frame needs the 13 event fields (extra columns are dropped); the
+    result keeps every row, so the same event from two sources stays twice
+    until silver deduplicates by ``event_id``.
+    """
+    out = None
+    for f in frames:
+        part = f.select(*[F.col(c).cast(t) for c, t in ((fld.name, fld.dataType) for fld in EVENT_SCHEMA.fields)])
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def limit_lines(history: DataFrame, n: int, order_by: Iterable[str] = ("line_no",)) -> DataFrame:
     """The ``n`` first lines in file order; ``n <= 0`` keeps every line."""
     if n <= 0:
@@ -180,6 +194,7 @@ __all__ = [
     "history_to_events",
     "is_valid_fare",
     "limit_lines",
+    "merge_events",
     "silver_events",
     "standardize_fares",
     "valid_fares",
