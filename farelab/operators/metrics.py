@@ -219,13 +219,14 @@ def cheapest_airline(silver: DataFrame) -> DataFrame:
     )
 
 
-def lead_days(silver: DataFrame) -> Column:
+def lead_days() -> Column:
+    """Days from the UTC event date to the travel date."""
     return F.datediff(F.col("travel_date"), utc_date(F.col("event_time")))
 
 
 def booking_windows(silver: DataFrame) -> DataFrame:
     """Fare statistics per route and lead-time bucket (0-3, 4-7, 8-14, 15-30, 31+)."""
-    lead = lead_days(silver)
+    lead = lead_days()
     rows = silver.withColumn("_lead", lead).filter(
         F.col("_lead").isNotNull() & (F.col("_lead") >= 0) & F.col("route").isNotNull()
     )

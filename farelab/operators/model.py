@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelab.functions.calendar import hour_slot, utc_date, utc_hour
-from farelab.sources.schemas import FEATURE_SCHEMA
 from farelab.sources.tables import with_scalars
 
 FARE_CATEGORICAL = ("airline", "source_city", "destination_city", "departure_time", "total_stops")
@@ -237,6 +236,3 @@ def population_stability(
         F.count(F.lit(1)).alias("bins"),
     )
 
-
-def feature_schema_columns() -> list[str]:
-    return FEATURE_SCHEMA.fieldNames()

@@ -20,18 +20,14 @@ SURGE_THRESHOLD_PERCENT = 20
 
 
 def observations(offer_df: DataFrame) -> DataFrame:
-    """Lowest price per offer key and scrape time, hash-partitioned by key.
+    """Lowest price per offer key and scrape time.
 
-    Repartitioning by the key once lets the aggregation and any later
-    per-key window or aggregate run without another shuffle.
+    The minimum combines map-side before the shuffle, so repeated copies of
+    an offer (an itinerary listed twice, a response stored twice) are
+    reduced where they are read instead of being moved.
     """
     priced = offer_df.filter(F.col("price").isNotNull() & F.col("flight_number").isNotNull())
-    return (
-        priced.select(*OFFER_KEY, "scrape_timestamp", "price")
-        .repartition(*OFFER_KEY)
-        .groupBy(*OFFER_KEY, "scrape_timestamp")
-        .agg(F.min("price").alias("price"))
-    )
+    return priced.groupBy(*OFFER_KEY, "scrape_timestamp").agg(F.min("price").alias("price"))
 
 
 def price_changes(obs: DataFrame) -> DataFrame:
