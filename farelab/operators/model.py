@@ -19,8 +19,10 @@ FARE_NUMERIC = ("duration", "days_to_departure", "travel_month", "travel_day_of_
 BOOKING_CATEGORICAL = ("airline", "source_city", "destination_city", "booking_slot")
 BOOKING_NUMERIC = ("stops", "booking_hour", "lead_days", "duration_minutes", "journey_day", "journey_month")
 
-# Random-forest settings of the fare model.
-FOREST = {"numTrees": 80, "maxDepth": 8, "seed": 42}
+# Random-forest settings of the fare model. maxMemoryInMB is the budget for
+# split statistics per pass over the data: more nodes split per pass, fewer
+# passes, same trees.
+FOREST = {"numTrees": 80, "maxDepth": 8, "seed": 42, "maxMemoryInMB": 1024}
 SPLIT_SEED = 42
 TEST_FRACTION = 0.2
 _HASH_BUCKETS = 1_000_000
