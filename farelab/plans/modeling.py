@@ -12,9 +12,15 @@ from farelab.operators import model as ML
 from farelab.plans import common as C
 from farelab.sources import sinks
 from farelab.sources.schemas import FEATURE_SCHEMA
+from farelab.sources.models import load_latest_model, publish_model
 from farelab.sources.tables import run_dir, with_scalars
 
 
+# Names of the published models in the model store.
+FARE_MODEL = "fare_price_forest"
+BOOKING_MODEL = "booking_price_forest"
+
+
 @dataclass(frozen=True)
 class TrainedModel:
     """Where a training run stored its outputs, and its metrics row."""
@@ -37,11 +43,14 @@ def train_regression(
     categorical,
     numeric,
     out_dir: str,
+    model_name: str | None = None,
 ) -> TrainedModel:
     """Drop incomplete rows, split 80/20 by hash, fit, score test rows.
 
     The labelled rows are written once so the several passes of fitting do
     not recompute their lineage; encoders are fitted on training rows only.
+    With ``model_name`` the fit is published as the current model of that
+    name in the model store; otherwise it is kept in ``out_dir`` only.
     """
     clean = ML.complete_rows(rows.select(*categorical, *numeric, "price"))
     split_path = f"{out_dir}/split"
@@ -50,8 +59,11 @@ def train_regression(
     train = labelled.filter(F.col("split") == "train").drop("split")
     test = labelled.filter(F.col("split") == "test").drop("split")
     model = ML.regression_pipeline(categorical, numeric).fit(train)
-    model_path = f"{out_dir}/model"
-    model.write().overwrite().save(model_path)
+    if model_name:
+        model_path = publish_model(spark, model, model_name)
+    else:
+        model_path = f"{out_dir}/model"
+        model.write().save(model_path)
     pred_path = f"{out_dir}/test_predictions"
     ML.predict(model, test).write.mode("overwrite").parquet(pred_path)
     predictions = spark.read.parquet(pred_path)
@@ -66,7 +78,9 @@ def train_regression(
 def _fare_model(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[TrainedModel, DataFrame]:
     out = out_dir or run_dir(spark, "fare_model")
     features = feature_table_job(spark, data_dir, out)
-    trained = train_regression(spark, features, ML.FARE_CATEGORICAL, ML.FARE_NUMERIC, out)
+    trained = train_regression(
+        spark, features, ML.FARE_CATEGORICAL, ML.FARE_NUMERIC, out, model_name=FARE_MODEL
+    )
     return trained, features
 
 
@@ -77,10 +91,14 @@ def price_model_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def fare_scoring_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score every complete feature row with the saved fare model."""
+    """Score every complete feature row with the current saved fare model.
+
+    The model is trained and published first, then loaded back from the
+    model store, as a separate scoring run would load it.
+    """
     out = out_dir or run_dir(spark, "fare_scoring")
-    trained, features = _fare_model(spark, data_dir, out)
-    model = PipelineModel.load(trained.model_path)
+    _, features = _fare_model(spark, data_dir, out)
+    model = load_latest_model(spark, FARE_MODEL)
     clean = ML.complete_rows(features)
     scored_path = f"{out}/scored"
     ML.predict(model, clean).write.mode("overwrite").parquet(scored_path)
@@ -111,7 +129,9 @@ def booking_price_model(spark: SparkSession, data_dir: str, out_dir: str | None
     feats = ML.booking_features(C.table(spark, data_dir, "bookings"))
     cols = [*ML.BOOKING_CATEGORICAL, *ML.BOOKING_NUMERIC, "price"]
     usable = ML.complete_rows(feats.select(*cols)).filter(F.col("lead_days") >= 0)
-    trained = train_regression(spark, usable, ML.BOOKING_CATEGORICAL, ML.BOOKING_NUMERIC, out)
+    trained = train_regression(
+        spark, usable, ML.BOOKING_CATEGORICAL, ML.BOOKING_NUMERIC, out, model_name=BOOKING_MODEL
+    )
     return trained.metrics.select("rmse", "r2", "train_rows", "test_rows")
 
 

@@ -58,9 +58,18 @@ def upsert_latest(batch: DataFrame, batch_id: int, table_path: str) -> None:
     overwrite) and the table is unchanged.
     """
     spark = batch.sparkSession
-    fresh = latest_from_history(observations(offers(batch)))
+    fresh = latest_from_history(observations(offers(batch))).persist()
     if path_exists(spark, table_path):
-        stored = spark.read.parquet(table_path).filter(F.col("batch_id") != batch_id)
+        # Only partitions of travel dates in this batch can change. The set of
+        # dates is bounded by the booking horizon, not by the data volume.
+        dates = [r.travel_date for r in fresh.select("travel_date").distinct().collect()]
+        touched = F.col("travel_date").isin([d for d in dates if d is not None])
+        if None in dates:
+            touched = touched | F.col("travel_date").isNull()
+        stored = (
+            spark.read.parquet(table_path)
+            .filter(touched & (F.col("batch_id") != batch_id))
+        )
         current = latest_from_history(stored).select(
             *[F.col(c).alias(f"_s_{c}") for c in OFFER_KEY], F.col("scrape_timestamp").alias("_s_ts")
         )
@@ -75,6 +84,7 @@ def upsert_latest(batch: DataFrame, batch_id: int, table_path: str) -> None:
         .partitionBy("travel_date", "batch_id")
         .parquet(table_path)
     )
+    fresh.unpersist()
 
 
 def latest_fares_query(

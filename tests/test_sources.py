@@ -108,3 +108,20 @@ def test_decimal_aware_text_price(spark):
     got = [r[0] for r in df.select(
         variant_price(F.try_variant_get(F.parse_json("j"), "$.p", "variant"), decimal_text=True)).collect()]
     assert got == [6200, -4200, 12]
+
+
+def test_model_store_keeps_versions_and_serves_latest(spark, scratch):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import StringIndexer
+
+    from farelab.sources import models
+
+    data = spark.createDataFrame([("a",), ("b",), ("b",)], "c string")
+    first = Pipeline(stages=[StringIndexer(inputCol="c", outputCol="i")]).fit(data)
+    second = Pipeline(stages=[StringIndexer(inputCol="c", outputCol="i", stringOrderType="alphabetAsc")]).fit(data)
+    reg = os.path.join(scratch, "models")
+    p1 = models.publish_model(spark, first, "m", reg)
+    p2 = models.publish_model(spark, second, "m", reg)
+    assert p1 != p2 and os.path.isdir(p1)
+    assert models.latest_model_path(spark, "m", reg) == p2
+    assert models.load_latest_model(spark, "m", reg).stages[0].labels == ["a", "b"]
