@@ -147,7 +147,7 @@ def offer_collection_job(spark: SparkSession, data_dir: str, out_dir: str | None
     flat = O.flatten_offers(files, C.routes(spark, data_dir), C.table(spark, data_dir, "holidays"))
     sinks.append_offers_csv(flat, f"{out}/offers")
     schema = T.StructType([*OFFER_SCHEMA.fields, T.StructField("scrape_date", T.DateType())])
-    return sinks.read_csv_export(spark, f"{out}/offers", schema)
+    return sinks.read_csv_export(spark, f"{out}/offers", schema).select(*OFFER_SCHEMA.fieldNames())
 
 
 def archive_search_payloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -112,3 +112,29 @@ def test_silver_stream_matches_batch_silver(spark, data_root, scratch):
     cols = ["event_id", "event_time", "source_city", "destination_city", "route", "price", "travel_date"]
     assert stream_silver.select(cols).exceptAll(batch_silver.select(cols)).count() == 0
     assert batch_silver.select(cols).exceptAll(stream_silver.select(cols)).count() == 0
+
+
+def test_surge_stream_restart_repeats_no_alert(spark, sf_dir, scratch):
+    from farelab.sources.schemas import SEARCH_FILE_SCHEMA
+    from farelab.streaming.offers import ALERT_SCHEMA, drain_surge_state, surge_alerts_stream
+
+    files = C.search_files(spark, sf_dir)
+    src, out, ckpt = f"{scratch}/files", f"{scratch}/alerts", f"{scratch}/ckpt"
+    # Responses arrive in scrape-date order (the path starts with the scrape date).
+    files.filter(F.col("path") < "2026-04-15").coalesce(1).write.parquet(src, mode="append")
+
+    def run():
+        stream = spark.readStream.schema(SEARCH_FILE_SCHEMA).parquet(src)
+        q = (surge_alerts_stream(stream).writeStream.format("parquet").option("path", out)
+             .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+        q.awaitTermination()
+
+    run()
+    files.filter(F.col("path") >= "2026-04-15").coalesce(1).write.parquet(src, mode="append")
+    run()  # restarted from the checkpoint with the rest of the input
+    drained = drain_surge_state(spark, ckpt)
+    alerts = spark.read.schema(ALERT_SCHEMA).parquet(out).unionByName(drained)
+    keys = ["route", "travel_date", "flight_number", "travel_class", "currency", "scrape_timestamp"]
+    assert alerts.count() == alerts.select(keys).distinct().count()
+    batch = searches.fare_surges(spark, sf_dir).filter("surge_flag").select(*keys)
+    assert sorted(alerts.select(keys).collect()) == sorted(batch.collect())
