@@ -138,3 +138,21 @@ def test_surge_stream_restart_repeats_no_alert(spark, sf_dir, scratch):
     assert alerts.count() == alerts.select(keys).distinct().count()
     batch = searches.fare_surges(spark, sf_dir).filter("surge_flag").select(*keys)
     assert sorted(alerts.select(keys).collect()) == sorted(batch.collect())
+
+
+def test_live_mode_runs_and_stops(spark, data_root, scratch):
+    sf = f"{data_root}/sf0.001"
+    src = f"{scratch}/messages"
+    _split_messages(spark, sf, src, parts=1)
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(src)
+    queries = L.run_layers(spark, stream, f"{scratch}/layers", mode="live", layers=("bronze", "silver"))
+    try:
+        assert [q.isActive for q in queries] == [True, True]
+        for q in queries:
+            q.processAllAvailable()
+        silver = L.read_layer(spark, f"{scratch}/layers", "silver")
+        assert silver.count() == E.silver_events(C.bronze(spark, sf)).count()
+    finally:
+        for q in queries:
+            q.stop()
+    assert not any(q.isActive for q in queries)
