@@ -237,3 +237,32 @@ def drain_surge_state(
             F.lit(100.0) * (F.col("price") - F.col("previous_price")) / F.col("previous_price"),
         ).alias("price_change_percent"),
     )
+
+
+def offer_collection_query(
+    files: DataFrame,
+    routes: DataFrame,
+    holidays: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: str | None = None,
+) -> StreamingQuery:
+    """Flatten arriving responses into the offers table, continuously.
+
+    Every offer column is computed within its own response (the cheapest
+    flag included), so each micro-batch appends its offers without state;
+    the route and holiday dimensions join as static tables. Offers are
+    stored partitioned by scrape date.
+    """
+    from farelab.operators.offers import flatten_offers
+
+    flat = flatten_offers(files, routes, holidays)
+    writer = (
+        flat.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+        .partitionBy("scrape_date")
+    )
+    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
+    return writer.start()

@@ -156,3 +156,21 @@ def test_live_mode_runs_and_stops(spark, data_root, scratch):
         for q in queries:
             q.stop()
     assert not any(q.isActive for q in queries)
+
+
+def test_offer_collection_stream_equals_batch(spark, sf_dir, scratch):
+    from farelab.operators.offers import flatten_offers
+    from farelab.sources.schemas import OFFER_SCHEMA, SEARCH_FILE_SCHEMA
+    from farelab.streaming.offers import offer_collection_query
+
+    files = C.search_files(spark, sf_dir)
+    src = f"{scratch}/files"
+    files.coalesce(2).write.parquet(src)
+    stream = spark.readStream.schema(SEARCH_FILE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
+    routes, holidays = C.routes(spark, sf_dir), C.table(spark, sf_dir, "holidays")
+    offer_collection_query(stream, routes, holidays, f"{scratch}/offers", f"{scratch}/ckpt").awaitTermination()
+    cols = OFFER_SCHEMA.fieldNames()
+    got = spark.read.parquet(f"{scratch}/offers").select(*cols)
+    want = flatten_offers(files, routes, holidays).select(*cols)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
