@@ -338,3 +338,44 @@ def price_insight_history(files: DataFrame) -> DataFrame:
     return rows.groupBy("route", "travel_date", "currency", "history_date").agg(
         newest.alias("price"), F.count(F.lit(1)).alias("searches")
     )
+
+
+def search_price_summary(files: DataFrame) -> DataFrame:
+    """Per usable response: its cheapest offer and the insights it reports.
+
+    ``min_offer_price`` is the lowest price among itineraries with legs;
+    ``lowest_price``, ``price_level`` and the typical range come from the
+    response's own ``price_insights`` (NULL when absent).
+    """
+    s = valid_searches(files)
+    with_its = evaluate_once(s, "_its", _itineraries(F.col("doc")))
+    legged = F.filter(F.col("_its"), _has_legs)
+    doc = F.col("doc")
+    return with_its.select(
+        "path", "route", "travel_date", "currency",
+        F.size(legged).alias("offers"),
+        F.array_min(F.transform(legged, lambda it: it["price"])).alias("min_offer_price"),
+        variant_price(_get(doc, "$.price_insights.lowest_price", "variant")).alias("lowest_price"),
+        _get(doc, "$.price_insights.price_level").alias("price_level"),
+        variant_price(_get(doc, "$.price_insights.typical_price_range[0]", "variant")).alias("typical_low"),
+        variant_price(_get(doc, "$.price_insights.typical_price_range[1]", "variant")).alias("typical_high"),
+    )
+
+
+def price_level_check(files: DataFrame) -> DataFrame:
+    """How the responses' own price labels compare with the offers returned.
+
+    Per route and reported price level: responses, and how many had their
+    cheapest offer below, within or above the reported typical range, and
+    how many reported a lowest price equal to that cheapest offer. Responses
+    without a priced offer or without a range count only in ``searches``.
+    """
+    s = search_price_summary(files)
+    low, high, best = F.col("typical_low"), F.col("typical_high"), F.col("min_offer_price")
+    return s.groupBy("route", "price_level").agg(
+        F.count(F.lit(1)).alias("searches"),
+        F.count_if(best < low).alias("below_typical"),
+        F.count_if((best >= low) & (best <= high)).alias("within_typical"),
+        F.count_if(best > high).alias("above_typical"),
+        F.count_if(F.col("lowest_price") == best).alias("lowest_matches"),
+    )

@@ -211,3 +211,9 @@ def price_insight_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fare history reported inside the responses, one row per route,
     travel date, currency and day."""
     return O.price_insight_history(C.search_files(spark, data_dir))
+
+
+def price_level_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responses' reported price level and typical range against their
+    cheapest offer, per route and level."""
+    return O.price_level_check(C.search_files(spark, data_dir))

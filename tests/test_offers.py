@@ -190,3 +190,39 @@ def test_price_insight_history_matches_brute_force(spark, sf_dir):
         key = (r.route, r.travel_date.isoformat(), r.currency, (r.history_date - dt.date(1970, 1, 1)).days)
         (stamp, neg_price), n = best[key]
         assert r.price == -neg_price and r.searches == n
+
+
+def test_price_level_check_matches_brute_force(spark, sf_dir):
+    """Compare with a plain-Python reading of every stored response."""
+    import json as _json
+
+    from farelab.plans import common as C
+    from farelab.plans import searches as S
+
+    want = {}
+    for r in C.search_files(spark, sf_dir).select("content").collect():
+        try:
+            doc = _json.loads(r.content)
+        except ValueError:
+            continue
+        if not isinstance(doc, dict) or doc.get("error") is not None:
+            continue
+        p = doc["search_parameters"]
+        its = (doc.get("best_flights") or []) + (doc.get("other_flights") or [])
+        prices = [it.get("price") for it in its if it.get("flights")]
+        prices = [int(x) if not isinstance(x, str) else (int("".join(c for c in x if c.isdigit())) if any(c.isdigit() for c in x) else None) for x in prices if x is not None]
+        prices = [x for x in prices if x is not None]
+        best = min(prices) if prices else None
+        ins = doc.get("price_insights") or {}
+        lo, hi = (ins.get("typical_price_range") or [None, None])[:2]
+        key = (f"{p['departure_id']}-{p['arrival_id']}", ins.get("price_level"))
+        c = want.setdefault(key, [0, 0, 0, 0, 0])
+        c[0] += 1
+        if best is not None and lo is not None and hi is not None:
+            c[1] += best < lo
+            c[2] += lo <= best <= hi
+            c[3] += best > hi
+        c[4] += best is not None and ins.get("lowest_price") == best
+    got = {(r.route, r.price_level): [r.searches, r.below_typical, r.within_typical, r.above_typical, r.lowest_matches]
+           for r in S.price_level_check(spark, sf_dir).collect()}
+    assert got == want
