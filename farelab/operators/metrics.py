@@ -14,6 +14,7 @@ DAILY_KEYS = ("travel_date", "airline", "source_city", "destination_city", "rout
 
 
 def interval_micros(text: str) -> int:
+    """Microseconds in an interval such as '15 minutes'."""
     amount, unit = text.split()
     scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
     return int(amount) * scale * 1_000_000

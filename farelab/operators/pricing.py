@@ -59,6 +59,7 @@ def surge_flag(threshold_percent: float = SURGE_THRESHOLD_PERCENT):
 
 
 def fare_surges(changes: DataFrame, threshold_percent: float = SURGE_THRESHOLD_PERCENT) -> DataFrame:
+    """Price changes with ``surge_flag`` added."""
     return changes.withColumn("surge_flag", surge_flag(threshold_percent))
 
 

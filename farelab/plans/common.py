@@ -17,14 +17,17 @@ from farelab.sources.tables import read_table, spread_small_scan
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broker messages (spread over task slots when stored as one split)."""
     return spread_small_scan(read_table(spark, data_dir, "fare_messages", MESSAGE_SCHEMA))
 
 
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows of every message, in batch."""
     return bronze_events(messages(spark, data_dir))
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch silver: valid events, one per id, standardised."""
     return silver_events(bronze(spark, data_dir))
 
 
@@ -34,28 +37,35 @@ def gold_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold daily route metrics from batch silver."""
     return daily_route_metrics(silver(spark, data_dir))
 
 
 def fare_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The historical fare file with its fixed text schema."""
     return read_table(spark, data_dir, "fare_history", FARE_HISTORY_SCHEMA)
 
 
 def search_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored search responses (spread over task slots when stored as one split)."""
     return spread_small_scan(read_table(spark, data_dir, "search_files", SEARCH_FILE_SCHEMA))
 
 
 def searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable responses with their search-level columns."""
     return valid_searches(search_files(spark, data_dir))
 
 
 def offer_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every offer of every usable response, with all per-offer columns."""
     return offers(search_files(spark, data_dir))
 
 
 def routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Configured routes with their fixed schema."""
     return read_table(spark, data_dir, "routes", ROUTE_SCHEMA)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Any stored table by name."""
     return read_table(spark, data_dir, name)

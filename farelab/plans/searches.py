@@ -97,6 +97,7 @@ def explode_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offer_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Local departure and arrival date-times and hours of each offer."""
     return C.offer_table(spark, data_dir).select(
         "path", "itinerary_index", "departure_datetime", "arrival_datetime",
         "departure_hour", "arrival_hour",
@@ -104,16 +105,19 @@ def offer_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offer_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-number fare of each offer, in the search's currency."""
     return C.offer_table(spark, data_dir).select("path", "itinerary_index", "currency", "price")
 
 
 def offer_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airlines, aircraft, flight numbers and cabin of each offer across its legs."""
     return C.offer_table(spark, data_dir).select(
         "path", "itinerary_index", "airline", "aircraft", "flight_number", "travel_class"
     )
 
 
 def offer_stops_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stops, stop airports and duration in minutes of each offer."""
     return C.offer_table(spark, data_dir).select(
         "path", "itinerary_index", "stops", "stop_airports", "duration_minutes"
     )
@@ -128,10 +132,12 @@ def offer_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Low, medium or high band of each offer's fare."""
     return C.offer_table(spark, data_dir).select("path", "itinerary_index", "price", "price_category")
 
 
 def cheapest_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offers at the lowest fare of their own response; ties all flagged."""
     return C.offer_table(spark, data_dir).select("path", "itinerary_index", "price", "cheapest_flag")
 
 
@@ -180,10 +186,12 @@ def latest_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_date_cheapest_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cheapest latest fare per route, travel date and currency, with its flights."""
     return P.route_date_cheapest_fares(latest_fares(spark, data_dir))
 
 
 def route_surge_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily observations, surges and surge rate per route."""
     return P.route_surge_summary(fare_surges(spark, data_dir))
 
 
@@ -204,6 +212,7 @@ def weekend_holiday_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct offer keys and searches per route (sketches)."""
     return P.approx_distinct_offers(C.offer_table(spark, data_dir))
 
 

@@ -51,4 +51,5 @@ def latest_model_path(spark: SparkSession, name: str, registry: str | None = Non
 
 
 def load_latest_model(spark: SparkSession, name: str, registry: str | None = None) -> PipelineModel:
+    """Load the current version of model ``name``."""
     return PipelineModel.load(latest_model_path(spark, name, registry))

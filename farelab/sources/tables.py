@@ -19,6 +19,7 @@ BROADCAST_MAX_ROWS = 200_000
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of table ``name`` in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -83,6 +83,7 @@ def silver_query(
     spark: SparkSession, paths: LayerPaths, trigger: str | None = None,
     delay: str = WATERMARK_DELAY, bounded_state: bool = False,
 ) -> StreamingQuery:
+    """Stream the bronze table into the silver table."""
     bronze = spark.readStream.schema(BRONZE_SCHEMA).parquet(paths.table("bronze"))
     return _sink(
         silver_stream(bronze, delay, bounded_state), paths.table("silver"),
@@ -98,6 +99,7 @@ def gold_stream(silver: DataFrame, delay: str = WATERMARK_DELAY,
 
 def gold_query(spark: SparkSession, paths: LayerPaths, trigger: str | None = None,
                delay: str = WATERMARK_DELAY) -> StreamingQuery:
+    """Stream the silver table into the gold windows table."""
     silver = spark.readStream.schema(SILVER_SCHEMA).parquet(paths.table("silver"))
     return _sink(gold_stream(silver, delay), paths.table("gold"), paths.checkpoint("gold"),
                  f"gold_{id(paths)}", trigger)
@@ -152,6 +154,7 @@ def run_layers(
 
 
 def read_layer(spark: SparkSession, root: str, layer: str) -> DataFrame:
+    """Read a stored layer table (batch snapshot)."""
     schema = {"bronze": BRONZE_SCHEMA, "silver": SILVER_SCHEMA}.get(layer)
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(LayerPaths(root).table(layer))
