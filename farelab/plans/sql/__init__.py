@@ -20,7 +20,7 @@ def _part(name: str) -> str:
 def load(name: str) -> str:
     """The reference SQL of job ``name`` with its building blocks spliced in."""
     text = (_DIR / f"{name}.sql").read_text()
-    for block in ("silver", "windows", "offers", "searches"):
+    for block in ("silver", "windows", "offers", "times", "searches"):
         marker = "{" + block + "}"
         if marker in text:
             text = text.replace(marker, _part(block))
