@@ -13,6 +13,7 @@ from farelab.sources import sinks
 from farelab.sources.schemas import BRONZE_SCHEMA, GOLD_DAILY_SCHEMA, SILVER_SCHEMA
 from farelab.sources.tables import run_dir
 from farelab.streaming.late import late_fare_rows as _late_rows
+from farelab.streaming.late import late_row_counts
 
 # Required cities of the fare-coverage check, and those the replay requires.
 COVERAGE_CITIES = (
@@ -156,3 +157,8 @@ def fare_replay_job(
     sinks.publish_messages(E.events_to_messages(stored), f"{out}/messages")
     return stored
 
+
+
+def late_fare_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of events each watermark (silver, gold) drops as late."""
+    return late_row_counts(late_fare_rows(spark, data_dir))
