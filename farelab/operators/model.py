@@ -99,8 +99,9 @@ def regression_pipeline(
 ) -> Pipeline:
     """Index and one-hot encode categories, assemble with numerics, fit a forest.
 
-    Unseen categories index past the known ones and the encoder drops that
-    last slot, so they encode as all zeros instead of failing.
+    The indexer gives unseen categories the index after the known ones, and
+    the encoder drops that last slot, so they encode as all zeros instead of
+    failing; every known category keeps its own slot.
     """
     idx = [f"{c}__idx" for c in categorical]
     ohe = [f"{c}__ohe" for c in categorical]
@@ -111,7 +112,7 @@ def regression_pipeline(
                 inputCols=list(categorical), outputCols=idx,
                 handleInvalid="keep", stringOrderType="frequencyDesc",
             ),
-            OneHotEncoder(inputCols=idx, outputCols=ohe, dropLast=True, handleInvalid="keep"),
+            OneHotEncoder(inputCols=idx, outputCols=ohe, dropLast=True),
             VectorAssembler(inputCols=ohe + list(numeric), outputCol="features"),
             RandomForestRegressor(featuresCol="features", labelCol=label, predictionCol="predicted_price", **params),
         ]
