@@ -76,8 +76,3 @@ def iso_date(text: Column) -> Column:
     return F.when(
         text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd")
     )
-
-
-def days_between(later: Column, earlier: Column) -> Column:
-    """Whole days from ``earlier`` to ``later`` (negative allowed)."""
-    return F.datediff(later, earlier)

@@ -16,8 +16,3 @@ def parse_object(text: Column) -> Column:
     characters after the object, and JSON that is not an object give NULL.
     """
     return F.when(text.rlike(_OBJECT_SHAPE), F.try_parse_json(text))
-
-
-def is_json_object(text: Column) -> Column:
-    """True when ``text`` is one complete JSON object."""
-    return F.coalesce(parse_object(text).isNotNull(), F.lit(False))

@@ -15,11 +15,6 @@ def strip(c: Column) -> Column:
     return F.regexp_replace(c, _EDGE_SPACE, "")
 
 
-def is_blank(c: Column) -> Column:
-    """True for NULL or text that is empty after stripping."""
-    return c.isNull() | (strip(c) == F.lit(""))
-
-
 def clean_text(c: Column) -> Column:
     """Stripped text, with empty text and any-case "nan" turned into NULL."""
     s = strip(c)
@@ -41,8 +36,3 @@ def join_route(src: Column, dst: Column, sep: str = "-") -> Column:
     return F.when(src.isNull() & dst.isNull(), F.lit(None).cast("string")).otherwise(
         F.concat_ws(sep, src, dst)
     )
-
-
-def nonblank_or_null(c: Column) -> Column:
-    """The value unchanged, or NULL when it is NULL or blank after stripping."""
-    return F.when(is_blank(c), F.lit(None).cast("string")).otherwise(c)

@@ -75,7 +75,8 @@ def train_regression(
     return TrainedModel(model_path, pred_path, metrics)
 
 
-def _fare_model(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[TrainedModel, DataFrame]:
+def fit_fare_model(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[TrainedModel, DataFrame]:
+    """Build the feature table, train the fare forest and publish it."""
     out = out_dir or run_dir(spark, "fare_model")
     features = feature_table_job(spark, data_dir, out)
     trained = train_regression(
@@ -86,7 +87,7 @@ def _fare_model(spark: SparkSession, data_dir: str, out_dir: str | None) -> tupl
 
 def price_model_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train the fare forest; one row of rmse, r2, train_rows, test_rows."""
-    trained, _ = _fare_model(spark, data_dir, out_dir)
+    trained, _ = fit_fare_model(spark, data_dir, out_dir)
     return trained.metrics.select("rmse", "r2", "train_rows", "test_rows")
 
 
@@ -97,7 +98,7 @@ def fare_scoring_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     model store, as a separate scoring run would load it.
     """
     out = out_dir or run_dir(spark, "fare_scoring")
-    _, features = _fare_model(spark, data_dir, out)
+    _, features = fit_fare_model(spark, data_dir, out)
     model = load_latest_model(spark, FARE_MODEL)
     clean = ML.complete_rows(features)
     scored_path = f"{out}/scored"
@@ -107,7 +108,7 @@ def fare_scoring_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def prediction_sample(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Actual against predicted mean fare per airline over held-out rows."""
-    trained, _ = _fare_model(spark, data_dir, out_dir)
+    trained, _ = fit_fare_model(spark, data_dir, out_dir)
     return ML.prediction_sample(spark.read.parquet(trained.predictions_path))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from farelab.operators.offers import offers
+from farelab.operators.offers import flatten_offers, offers
 from farelab.operators.pricing import OFFER_KEY, SURGE_THRESHOLD_PERCENT, latest_from_history, observations
 from farelab.sources.sinks import path_exists
 
@@ -254,8 +254,6 @@ def offer_collection_query(
     the route and holiday dimensions join as static tables. Offers are
     stored partitioned by scrape date.
     """
-    from farelab.operators.offers import flatten_offers
-
     flat = flatten_offers(files, routes, holidays)
     writer = (
         flat.writeStream.format("parquet")
