@@ -99,11 +99,12 @@ def dataset_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Failures per rule over bronze; rejected rows are written aside."""
-    bronze = C.bronze(spark, data_dir)
+    """Failures per rule over bronze; rejected rows are written aside.
+
+    One pass: the rule counts are gathered while the rejected rows are written.
+    """
     out = out_dir or run_dir(spark, "quality")
-    Q.rejected_rows(bronze).write.mode("overwrite").parquet(f"{out}/rejected")
-    return Q.quality_report(bronze)
+    return Q.write_rejects_and_report(C.bronze(spark, data_dir), f"{out}/rejected")
 
 
 def late_fare_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -143,3 +143,14 @@ def test_quality_report_lists_every_rule(spark):
         "missing_event_id": 2, "bad_price": 2, "bad_duration": 1, "missing_event_time": 1,
         "bad_travel_date": 1, "missing_city": 2, "unparsable_payload": 1,
     }
+
+
+def test_single_pass_report_equals_aggregate(spark, sf_dir, scratch):
+    from farelab.plans import common as C
+
+    bronze = C.bronze(spark, sf_dir)
+    one_pass = Q.write_rejects_and_report(bronze, f"{scratch}/rejected")
+    assert sorted(one_pass.collect()) == sorted(Q.quality_report(bronze).collect())
+    rejected = spark.read.parquet(f"{scratch}/rejected")
+    assert rejected.count() == Q.rejected_rows(bronze).count()
+    assert rejected.filter(F.size("failed_rules") == 0).count() == 0
