@@ -11,6 +11,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farelab.functions.calendar import iso_date
 from farelab.functions.prices import is_positive_finite
@@ -38,16 +39,31 @@ def bronze_events(messages: DataFrame, ingested_at: Column | None = None) -> Dat
         F.col("value").cast("string").alias("payload"),
         F.col("timestamp").alias("kafka_timestamp"),
     )
-    parsed = evaluate_once(decoded, "e", F.from_json(F.col("payload"), EVENT_SCHEMA))
+    parsed = evaluate_once(decoded, "e", F.from_json(F.col("payload"), _EVENT_TEXT_TIME_SCHEMA))
+    fields = {c: F.col(f"e.{c}") for c in EVENT_COLUMNS}
+    fields["event_time"] = instant_with_offset(F.col("e.event_time"))
     return parsed.select(
         "kafka_key",
         "payload",
         "kafka_timestamp",
-        *[F.col(f"e.{c}").alias(c) for c in EVENT_COLUMNS],
+        *[fields[c].alias(c) for c in EVENT_COLUMNS],
         stamp.alias("bronze_ingested_at"),
     )
 
 
+# The event schema with event_time read as text, so its offset can be checked.
+_EVENT_TEXT_TIME_SCHEMA = T.StructType(
+    [T.StructField(f.name, T.StringType() if f.name == "event_time" else f.dataType) for f in EVENT_SCHEMA.fields]
+)
+
+
+def instant_with_offset(text: Column) -> Column:
+    """An ISO-8601 instant that ends in 'Z' or an offset such as '+05:30';
+    a time without an offset, or anything unparsable, is NULL. The result
+    does not depend on the session time zone."""
+    return F.when(text.rlike(r"(Z|[+-]\d{2}:\d{2})$"), F.try_to_timestamp(text))
+
+
 def is_valid_fare() -> Column:
     """Silver validity: an event id, and finite positive price and duration."""
     return (

@@ -154,3 +154,12 @@ def test_single_pass_report_equals_aggregate(spark, sf_dir, scratch):
     rejected = spark.read.parquet(f"{scratch}/rejected")
     assert rejected.count() == Q.rejected_rows(bronze).count()
     assert rejected.filter(F.size("failed_rules") == 0).count() == 0
+
+
+def test_event_time_needs_an_offset(spark):
+    texts = ["2026-03-01T10:00:00Z", "2026-03-01T15:30:00.5+05:30", "2026-03-01T10:00:00", "garbage", None]
+    payloads = [json.dumps({"event_id": str(i), "event_time": t}) for i, t in enumerate(texts)]
+    payloads.append('{"event_id": "n", "event_time": 1772359200}')
+    got = {r.event_id: r.event_time for r in E.bronze_events(messages(spark, payloads)).collect()}
+    assert got["0"] == T0 and got["1"] == dt.datetime(2026, 3, 1, 10, 0, 0, 500000)
+    assert got["2"] is None and got["3"] is None and got["4"] is None and got["n"] is None
