@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,10 +11,35 @@ from pyspark.sql import functions as F
 _OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
 
 
+def _with_length(text: Column) -> Column:
+    """Text as the first item of a list that ends with its length.
+
+    JSON readers stop at the end of the first value; an object with anything
+    behind it leaves another list.
+    """
+    return F.concat(F.lit("["), text, F.lit(","), F.length(text), F.lit("]"))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def is_object(text: Column) -> Column:
+    """Whether text is exactly one complete JSON object."""
+    length = F.length(text).cast("string")
+    whole = _once(F.from_json(_with_length(text), "array<string>"), lambda x: (F.size(x) == 2) & (F.get(x, F.lit(1)) == length))
+    return F.coalesce(text.rlike(_OBJECT_SHAPE) & whole, F.lit(False))
+
+
 def parse_object(text: Column) -> Column:
     """Parse text that is exactly one complete JSON object into a VARIANT.
 
-    Empty, truncated or otherwise unparsable text, text with trailing
-    characters after the object, and JSON that is not an object give NULL.
+    Empty, truncated or otherwise unparsable text, text with anything before
+    or after the object, and JSON that is not an object give NULL.
     """
-    return F.when(text.rlike(_OBJECT_SHAPE), F.try_parse_json(text))
+    def first(items: Column) -> Column:
+        whole = (F.try_variant_get(items, "$[1]", "int") == F.length(text)) & F.try_variant_get(items, "$[2]", "variant").isNull()
+        return F.when(whole, F.try_variant_get(items, "$[0]", "variant"))
+
+    return F.when(text.rlike(_OBJECT_SHAPE), _once(F.try_parse_json(_with_length(text)), first))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farelab.functions.calendar import iso_date
+from farelab.functions.json import is_object
 from farelab.functions.prices import is_positive_finite
 from farelab.operators.shaping import evaluate_once
 from farelab.functions.text import capitalize_words, clean_text, join_route, standard_city
@@ -39,7 +40,7 @@ def bronze_events(messages: DataFrame, ingested_at: Column | None = None) -> Dat
         F.col("value").cast("string").alias("payload"),
         F.col("timestamp").alias("kafka_timestamp"),
     )
-    parsed = evaluate_once(decoded, "e", F.from_json(F.col("payload"), _EVENT_TEXT_TIME_SCHEMA))
+    parsed = evaluate_once(decoded, "e", F.when(is_object(F.col("payload")), F.from_json(F.col("payload"), _EVENT_TEXT_TIME_SCHEMA)))
     fields = {c: F.col(f"e.{c}") for c in EVENT_COLUMNS}
     fields["event_time"] = instant_with_offset(F.col("e.event_time"))
     return parsed.select(

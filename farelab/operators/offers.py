@@ -21,7 +21,6 @@ from farelab.functions.text import join_route
 from farelab.functions.times import parse_leg_time
 from farelab.operators.shaping import evaluate_once
 from farelab.sources.schemas import OFFER_SCHEMA
-from farelab.sources.tables import bounded_broadcast
 
 _BLANK = r"^\s*$"
 
@@ -49,10 +48,10 @@ def parse_searches(files: DataFrame) -> DataFrame:
 
 
 def payload_rejects(files: DataFrame) -> DataFrame:
-    """Responses that cannot be used, with ``reason`` 'corrupt' or 'error'."""
+    """Responses that cannot be used, with ``reason`` 'corrupt' or 'error' and their ``content``."""
     parsed = parse_searches(files.select("path", "content"))
     return parsed.filter(F.col("status") != "ok").select(
-        "path", F.col("status").alias("reason"), "error_message"
+        "path", F.col("status").alias("reason"), "error_message", "content"
     )
 
 
@@ -205,9 +204,7 @@ def search_calendar(searches: DataFrame, holidays: DataFrame) -> DataFrame:
     ``days_left`` counts from the UTC scrape date and may be negative. A
     holiday listed twice (two names) still counts once and adds no row.
     """
-    days = bounded_broadcast(
-        holidays.select(F.col("holiday_date").alias("_holiday")).distinct()
-    )
+    days = holidays.select(F.col("holiday_date").alias("_holiday")).distinct()
     joined = searches.join(days, searches["travel_date"] == days["_holiday"], "left")
     return joined.withColumns(
         {
@@ -226,10 +223,8 @@ def flatten_offers(files: DataFrame, routes: DataFrame, holidays: DataFrame) ->
     search outside them). The change columns are filled by the price-change
     operators; here they are NULL and ``surge_flag`` is false.
     """
-    pairs = bounded_broadcast(
-        routes.groupBy("source_airport", "destination_airport").agg(
-            F.min("source_city").alias("_src_city"), F.min("destination_city").alias("_dst_city")
-        )
+    pairs = routes.groupBy("source_airport", "destination_airport").agg(
+        F.min("source_city").alias("_src_city"), F.min("destination_city").alias("_dst_city")
     )
     rows = search_calendar(offers(files), holidays)
     rows = rows.join(
@@ -262,7 +257,7 @@ def offers_to_events(offer_df: DataFrame, city_aliases: DataFrame) -> DataFrame:
     Airport codes become cities through exact alias matches; hours become
     time-of-day buckets; minutes become hours.
     """
-    aliases = bounded_broadcast(city_aliases.select("alias", "city"))
+    aliases = city_aliases.select("alias", "city")
     src = aliases.select(F.col("alias").alias("_sa"), F.col("city").alias("_src"))
     dst = aliases.select(F.col("alias").alias("_da"), F.col("city").alias("_dst"))
     o = offer_df.join(src, offer_df["departure_id"] == src["_sa"], "left")

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelab.functions.calendar import utc_date
-from farelab.sources.tables import bounded_broadcast
 
 OFFER_KEY = ("route", "travel_date", "flight_number", "travel_class", "currency")
 
@@ -131,7 +130,7 @@ def normalize_currency(offer_df: DataFrame, rates: DataFrame) -> DataFrame:
     an interval condition. The rate table is broadcast when small (it grows
     by one row per currency per week); otherwise the same join shuffles.
     """
-    intervals = bounded_broadcast(rate_intervals(rates).withColumnRenamed("currency", "_cur"))
+    intervals = rate_intervals(rates).withColumnRenamed("currency", "_cur")
     o = offer_df.filter(F.col("price").isNotNull()).withColumn(
         "_day", utc_date(F.col("scrape_timestamp"))
     )

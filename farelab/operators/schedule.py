@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farelab.functions.calendar import weekday_number
 from farelab.functions.text import capitalize_words, strip
-from farelab.sources.tables import bounded_broadcast, with_scalars
+from farelab.sources.tables import with_scalars
 
 
 def schedule_city(c):
@@ -101,7 +101,6 @@ def fares_with_schedule(silver: DataFrame, schedule: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("scheduled_flights"))
         .withColumnRenamed("airline", "_airline")
     )
-    counts = bounded_broadcast(counts)
     fares = silver.withColumns(
         {
             "_src": schedule_city(F.col("source_city")),
@@ -129,12 +128,12 @@ def offer_schedule_match(offer_df: DataFrame, schedule: DataFrame) -> DataFrame:
     direct = offer_df.filter((F.col("leg_count") == 1) & F.col("flight_number").isNotNull()).select(
         "flight_number", weekday_number(F.col("travel_date")).alias("_dow")
     )
-    known = bounded_broadcast(
+    known = (
         schedule.filter(F.col("flight_number").isNotNull())
         .select(F.col("flight_number").alias("_fn"))
         .distinct()
     )
-    days = bounded_broadcast(
+    days = (
         schedule.filter(F.col("flight_number").isNotNull())
         .select(
             F.col("flight_number").alias("_dfn"),
@@ -166,7 +165,7 @@ def eligible_airports(
 
 def airport_enrichment(searches: DataFrame, airports: DataFrame, **eligibility) -> DataFrame:
     """Names and coordinates of both endpoint airports of each search."""
-    ok = bounded_broadcast(eligible_airports(airports, **eligibility))
+    ok = eligible_airports(airports, **eligibility)
     dep = ok.select(
         F.col("iata_code").alias("_d"), F.col("name").alias("departure_name"),
         F.col("latitude").alias("departure_latitude"), F.col("longitude").alias("departure_longitude"),

@@ -13,12 +13,12 @@ from farelab.sources.schemas import (
     ROUTE_SCHEMA,
     SEARCH_FILE_SCHEMA,
 )
-from farelab.sources.tables import read_table, spread_small_scan
+from farelab.sources.tables import read_table
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Broker messages (spread over task slots when stored as one split)."""
-    return spread_small_scan(read_table(spark, data_dir, "fare_messages", MESSAGE_SCHEMA))
+    """Broker messages."""
+    return read_table(spark, data_dir, "fare_messages", MESSAGE_SCHEMA)
 
 
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +47,8 @@ def fare_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored search responses (spread over task slots when stored as one split)."""
-    return spread_small_scan(read_table(spark, data_dir, "search_files", SEARCH_FILE_SCHEMA))
+    """Stored search responses."""
+    return read_table(spark, data_dir, "search_files", SEARCH_FILE_SCHEMA)
 
 
 def searches(spark: SparkSession, data_dir: str) -> DataFrame:

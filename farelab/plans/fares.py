@@ -10,10 +10,8 @@ from farelab.operators import metrics as M
 from farelab.operators import quality as Q
 from farelab.plans import common as C
 from farelab.sources import sinks
-from farelab.sources.schemas import BRONZE_SCHEMA, GOLD_DAILY_SCHEMA, SILVER_SCHEMA
+from farelab.sources.schemas import GOLD_DAILY_SCHEMA, SILVER_SCHEMA
 from farelab.sources.tables import run_dir
-from farelab.streaming.late import late_fare_rows as _late_rows
-from farelab.streaming.late import late_row_counts
 
 # Required cities of the fare-coverage check, and those the replay requires.
 COVERAGE_CITIES = (
@@ -107,17 +105,6 @@ def quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return Q.write_rejects_and_report(C.bronze(spark, data_dir), f"{out}/rejected")
 
 
-def late_fare_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Events the silver and gold watermarks drop as late (30 s micro-batches).
-
-    Bronze is stored once first: the analysis reads it several times, and
-    reading parsed columns beats parsing every message again.
-    """
-    path = f"{out_dir or run_dir(spark, 'late')}/bronze"
-    C.bronze(spark, data_dir).write.mode("overwrite").parquet(path)
-    return _late_rows(spark.read.schema(BRONZE_SCHEMA).parquet(path))
-
-
 def daily_metrics_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the gold daily table from a silver snapshot (overwrite)."""
     path = f"{out_dir or run_dir(spark, 'daily')}/gold_daily"
@@ -157,9 +144,3 @@ def fare_replay_job(
     stored = spark.read.parquet(f"{out}/events")
     sinks.publish_messages(E.events_to_messages(stored), f"{out}/messages")
     return stored
-
-
-
-def late_fare_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of events each watermark (silver, gold) drops as late."""
-    return late_row_counts(late_fare_rows(spark, data_dir))

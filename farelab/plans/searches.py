@@ -49,12 +49,18 @@ def search_plan(
     run_date: dt.date = dt.date(2026, 3, 1),
     days_ahead: int = 1,
     days_count: int = 7,
+    **options: str | int,
 ) -> DataFrame:
     """One search request per configured route and travel date.
 
     Each route row is expanded over ``days_count`` consecutive dates from
-    ``run_date + days_ahead``; no join is needed.
+    ``run_date + days_ahead``; no join is needed. ``options`` replace the
+    usual search options of the same names, such as ``currency`` or ``adults``.
     """
+    unknown = options.keys() - SEARCH_OPTIONS.keys()
+    if unknown:
+        raise ValueError(f"no such search option: {sorted(unknown)}")
+    options = {**SEARCH_OPTIONS, **options}
     routes = C.routes(spark, data_dir)
     offsets = (
         F.sequence(F.lit(0), F.lit(days_count - 1)) if days_count > 0 else F.array().cast("array<int>")
@@ -70,12 +76,12 @@ def search_plan(
         "departure_id",
         "arrival_id",
         F.date_add(first, F.col("_offset")).alias("outbound_date"),
-        F.lit(SEARCH_OPTIONS["trip_type"]).alias("trip_type"),
-        F.lit(SEARCH_OPTIONS["currency"]).alias("currency"),
-        F.lit(SEARCH_OPTIONS["country"]).alias("country"),
-        F.lit(SEARCH_OPTIONS["language"]).alias("language"),
-        F.lit(SEARCH_OPTIONS["travel_class"]).cast("int").alias("travel_class"),
-        F.lit(SEARCH_OPTIONS["adults"]).cast("int").alias("adults"),
+        F.lit(options["trip_type"]).alias("trip_type"),
+        F.lit(options["currency"]).alias("currency"),
+        F.lit(options["country"]).alias("country"),
+        F.lit(options["language"]).alias("language"),
+        F.lit(options["travel_class"]).cast("int").alias("travel_class"),
+        F.lit(options["adults"]).cast("int").alias("adults"),
     )
 
 
@@ -83,8 +89,7 @@ def payload_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Unusable responses with their reason, also written to a quarantine."""
     rejects = O.payload_rejects(C.search_files(spark, data_dir))
     path = f"{out_dir or run_dir(spark, 'quarantine')}/rejects"
-    files = C.search_files(spark, data_dir).select("path", "content")
-    rejects.join(files, "path").write.mode("overwrite").parquet(path)
+    rejects.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("path", "reason", "error_message")
 
 

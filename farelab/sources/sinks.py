@@ -7,9 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Exact text forms for CSV exchange: microsecond instants with offset.
+# Exact text forms for CSV exchange: microsecond instants with offset, text as
+# it is (outer blanks, line breaks, doubled quotes), null apart from empty text.
 CSV_OPTIONS = {
     "header": "true",
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
+    "nullValue": "\\N",
+    # A file with line breaks inside values is read by one task.
+    "maxRecordsPerFile": "1000000",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
@@ -60,7 +68,7 @@ def register_tables(
 
     ``tables`` holds (layer, database, table_name, location). Returns one row
     per table with its row count read through the catalog. A rerun creates
-    nothing and raises nothing.
+    nothing and raises nothing; a table of that name at another location is an error.
     """
     rows = []
     for layer, database, name, location in tables:
@@ -68,6 +76,10 @@ def register_tables(
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` USING {fmt} LOCATION '{location}'"
         )
+        described = spark.sql(f"DESCRIBE TABLE EXTENDED `{database}`.`{name}`")
+        stored = described.filter("col_name = 'Location'").first()["data_type"]
+        if stored.split(":", 1)[-1].rstrip("/").lstrip("/") != location.split(":", 1)[-1].rstrip("/").lstrip("/"):
+            raise ValueError(f"table {database}.{name} already exists at {stored}")
         rows.append(
             spark.table(f"`{database}`.`{name}`").agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count"

@@ -14,10 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Largest dimension table, in rows, that joins may broadcast to every task.
-BROADCAST_MAX_ROWS = 200_000
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -76,37 +72,15 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/farelab/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it has at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap even on
-    a large table; a larger side is returned unchanged and joined by shuffle.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def with_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
     """Attach the columns of a one-row frame to every row of ``df``.
 
     The one-row side is broadcast and joined on a constant key, so this is a
-    hash join against a single row, not a pairing of two tables.
+    hash join against a single row, not a pairing of two tables. More than
+    one row is an error.
     """
     key = "_scalar_key"
-    return df.withColumn(key, F.lit(1)).join(
-        F.broadcast(scalars.limit(1).withColumn(key, F.lit(1))), key
-    ).drop(key)
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has task slots.
-
-    A large table is read in many splits already and is returned unchanged;
-    a small one stored as a single row group would otherwise be parsed by
-    one task. Only the latter pays for a (small) round-robin shuffle.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    rows = scalars.agg(F.collect_list(F.struct("*")).alias("rows")).filter(F.size("rows") > 0)
+    only = F.when(F.size("rows") == 1, F.get("rows", F.lit(0))).otherwise(F.raise_error("expected a single row"))
+    single = rows.select(only.alias("row")).select("row.*", F.lit(1).alias(key))
+    return df.withColumn(key, F.lit(1)).join(F.broadcast(single), key).drop(key)

@@ -20,9 +20,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farelab.operators.events import bronze_events, is_valid_fare, standardize_fares
 from farelab.operators.metrics import route_price_windows
-from farelab.sources.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
+from farelab.sources.schemas import BRONZE_SCHEMA, GOLD_WINDOW_SCHEMA, SILVER_SCHEMA
 
 WATERMARK_DELAY = "10 minutes"
+MULTIPLE_STATEFUL = "spark.sql.streaming.statefulOperator.allowMultiple"
 WINDOW_SIZE = "15 minutes"
 WINDOW_SLIDE = "5 minutes"
 LIVE_TRIGGERS = {"bronze": "30 seconds", "silver": "30 seconds", "gold": "60 seconds"}
@@ -85,10 +86,17 @@ def silver_query(
 ) -> StreamingQuery:
     """Stream the bronze table into the silver table."""
     bronze = spark.readStream.schema(BRONZE_SCHEMA).parquet(paths.table("bronze"))
-    return _sink(
-        silver_stream(bronze, delay, bounded_state), paths.table("silver"),
-        paths.checkpoint("silver"), f"silver_{id(paths)}", trigger,
-    )
+    # With support for several stateful steps, Spark drops late rows one
+    # micro-batch later; silver has a single one.
+    before = spark.conf.get(MULTIPLE_STATEFUL)
+    spark.conf.set(MULTIPLE_STATEFUL, "false")
+    try:
+        return _sink(
+            silver_stream(bronze, delay, bounded_state), paths.table("silver"),
+            paths.checkpoint("silver"), f"silver_{id(paths)}", trigger,
+        )
+    finally:
+        spark.conf.set(MULTIPLE_STATEFUL, before)
 
 
 def gold_stream(silver: DataFrame, delay: str = WATERMARK_DELAY,
@@ -107,7 +115,7 @@ def gold_query(spark: SparkSession, paths: LayerPaths, trigger: str | None = Non
 
 def _prepare(spark: SparkSession, paths: LayerPaths) -> None:
     """Create empty upstream tables so a downstream query can start first."""
-    for layer, schema in (("bronze", BRONZE_SCHEMA), ("silver", SILVER_SCHEMA)):
+    for layer, schema in (("bronze", BRONZE_SCHEMA), ("silver", SILVER_SCHEMA), ("gold", GOLD_WINDOW_SCHEMA)):
         path = paths.table(layer)
         jvm = spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -155,9 +163,8 @@ def run_layers(
 
 def read_layer(spark: SparkSession, root: str, layer: str) -> DataFrame:
     """Read a stored layer table (batch snapshot)."""
-    schema = {"bronze": BRONZE_SCHEMA, "silver": SILVER_SCHEMA}.get(layer)
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(LayerPaths(root).table(layer))
+    schema = {"bronze": BRONZE_SCHEMA, "silver": SILVER_SCHEMA, "gold": GOLD_WINDOW_SCHEMA}[layer]
+    return spark.read.schema(schema).parquet(LayerPaths(root).table(layer))
 
 
 def flat_gold(df: DataFrame) -> DataFrame:

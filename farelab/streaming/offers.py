@@ -58,7 +58,7 @@ def upsert_latest(batch: DataFrame, batch_id: int, table_path: str) -> None:
     overwrite) and the table is unchanged.
     """
     spark = batch.sparkSession
-    fresh = latest_from_history(observations(offers(batch))).persist()
+    kept = fresh = latest_from_history(observations(offers(batch))).persist()
     if path_exists(spark, table_path):
         # Only partitions of travel dates in this batch can change. The set of
         # dates is bounded by the booking horizon, not by the data volume.
@@ -84,7 +84,7 @@ def upsert_latest(batch: DataFrame, batch_id: int, table_path: str) -> None:
         .partitionBy("travel_date", "batch_id")
         .parquet(table_path)
     )
-    fresh.unpersist()
+    kept.unpersist()
 
 
 def latest_fares_query(

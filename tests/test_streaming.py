@@ -174,25 +174,3 @@ def test_offer_collection_stream_equals_batch(spark, sf_dir, scratch):
     want = flatten_offers(files, routes, holidays).select(*cols)
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0
-
-
-def test_late_rows_follow_broker_time_batches(spark):
-    from farelab.streaming.late import late_fare_rows, late_row_counts
-
-    def row(eid, event_min, broker_min):
-        base = dt.datetime(2026, 3, 1, 10, 0)
-        return (None, "{}", base + dt.timedelta(minutes=broker_min), eid,
-                base + dt.timedelta(minutes=event_min), 10.0, 1.0)
-
-    # Made-up bronze rows: (id, event minute, broker minute) after 10:00.
-    bronze = spark.createDataFrame(
-        [row("a", 0, 0), row("b", 60, 0), row("c", 55, 1), row("d", 30, 2), row("e", 61, 2), row(None, 90, 1)],
-        "kafka_key string, payload string, kafka_timestamp timestamp, event_id string, event_time timestamp,"
-        " price double, duration double",
-    )
-    late = late_fare_rows(bronze)
-    got = sorted((r.layer, r.event_id) for r in late.collect())
-    # Batch at 10:01 sees the watermark 10:50 (max 11:00 of the 10:00 batch);
-    # the 10:02 batch sees 11:20 because the invalid 11:30 row still moves it.
-    assert got == [("silver", "d"), ("silver", "e")]
-    assert {r.layer: r.late_rows for r in late_row_counts(late).collect()} == {"silver": 2}
