@@ -25,13 +25,13 @@ from pyspark.sql import functions as F
 from farelab.llm.buffers import mixed, spans, text_bytes
 from farelab.llm.storage import table_store
 
-MAX_WORDS = 250_000
+MAX_WORDS = 400_000
 #: Longest word, in characters, that the dictionary takes.
 MAX_WORD_CHARS = 60
 #: Words outside the dictionary that a task remembers.
-RARE_WORDS = 200_000
+RARE_WORDS = 50_000
 SPAN_BYTES = 1 << 19
-COUNT_BYTES = 1 << 22
+COUNT_BYTES = 1 << 20
 #: How SentencePiece writes a space.
 SPACE = "▁"
 #: Penalty below the worst score for a character that no piece has, as in the SentencePiece library.
@@ -211,18 +211,20 @@ def encode_words(words: DataFrame, table: PieceTable) -> DataFrame:
 
 def merge_word(word: str, table: PieceTable) -> list[int]:
     """Piece ids of one word: the lattice and the fold of ``encode_words`` for a word that is not in the dictionary."""
-    size, longest = len(word), table.longest
-    edges = [(a, b, *table.pieces[word[a:b]]) for a in range(size) for b in range(a + 1, min(size, a + longest) + 1) if word[a:b] in table.pieces]
+    size, longest, find = len(word), table.longest, table.pieces.get
+    shortest = 2 if table.merges else 1
+    spans_of = ((a, b, find(word[a:b])) for a in range(size) for b in range(a + shortest, min(size, a + longest) + 1))
     if table.merges:
-        after, number = list(range(1, size + 1)), [-1] * size
-        for start, end, k, _ in sorted(edges, key=lambda x: (x[1] > x[0] + 1, -x[3], x[1], -x[0])):
-            if after[start] == end == start + 1 or (0 < after[start] < end and after[after[start]] == end if after[start] < size else False):
-                if end > start + 1:
-                    after[after[start]] = 0
-                after[start], number[start] = end, k
+        # By rank and from the left; `after` has the next place where pieces meet, 0 for places within one.
+        after, number = list(range(1, size + 1)), [find(x, (-1,))[0] for x in word]
+        for _, end, back, k in sorted((-piece[1], b, -a, piece[0]) for a, b, piece in spans_of if piece):
+            middle = after[-back]
+            if 0 < middle < end and after[middle] == end:
+                after[middle], after[-back], number[-back] = 0, end, k
         path = [(k, number[k]) for k in range(size) if after[k]]
     else:
         worst = min(s for _, s in table.pieces.values()) - UNKNOWN_PENALTY
+        edges = [(a, b, *piece) for a, b, piece in spans_of if piece]
         best = [(0.0, 0, -1)] + [(float("-inf"), 0, -1)] * size
         for start, end, k, score in sorted([*edges, *((a, a + 1, -1, worst) for a in range(size))], key=lambda x: (x[1], x[0], x[2])):
             if best[start][0] + score > best[end][0]:
@@ -297,7 +299,7 @@ def decode(ids: Column, table: Broadcast) -> Column:
     def texts(column: pa.Array) -> pa.Array:
         data, starts = table.value.spelled
         sizes = np.diff(starts)
-        numbers = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        numbers = column.flatten().to_numpy(zero_copy_only=False)
         ends = np.r_[0, np.cumsum(pa.compute.fill_null(pa.compute.list_value_length(column), 0).to_numpy(zero_copy_only=False))]
         out = []
         for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True):
