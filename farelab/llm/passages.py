@@ -10,6 +10,9 @@ one with the lowest name marks it, and equal passages have the same mark. Passag
 mark form a stretch, and only stretches are dealt out first. A mark that occurs once ends there.
 Where whole stretches are equal, all their passages are repeated. Only the remaining stretches, at
 the edges of repeated text, are compared passage by passage.
+
+Marks are counted first. The stretches are then found anew and leave the task that finds them only if
+their mark is repeated, and a text is moved only if something was found in it.
 """
 
 from __future__ import annotations
@@ -19,10 +22,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelab.llm.buffers import mixed, spans, text_bytes
+from farelab.llm.partners import has_partner, may_match, partner_bits
 from farelab.llm.storage import table_store
 
 LENGTH = 200
@@ -77,8 +82,11 @@ def _as_lists(texts: np.ndarray, count: int, columns: dict[str, np.ndarray]) ->
     return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays([pa.array(x) for x in columns.values()], list(columns)))
 
 
-def find_stretches(length: int, gram: int):
-    """UDF: the stretches of each text from the first to the last start of a passage, with the names of mark and stretch."""
+def find_stretches(length: int, gram: int, marks: Broadcast | None = None):
+    """UDF: the stretches of each text from the first to the last start of a passage, with the names of mark and stretch.
+
+    With the bit table ``marks``, stretches whose mark is not in it are left out.
+    """
 
     @F.arrow_udf("array<struct<first: int, last: int, mark: bigint, stretch: bigint>>")
     def stretches(texts: pa.Array) -> pa.Array:
@@ -93,9 +101,13 @@ def find_stretches(length: int, gram: int):
             begins = np.flatnonzero(np.r_[True, (mark[1:] != mark[:-1]) | (text[1:] != text[:-1])])
             ends = np.r_[begins[1:], len(at)] - 1
             # The passages of a stretch overlap, so its first and last one and its size name it.
+            named = grams[mark[begins]]
+            if marks is not None:
+                kept = may_match(marks.value, named)
+                begins, ends, named = begins[kept], ends[kept], named[kept]
             stretch = _joined(_joined(names[begins], names[ends]), (ends - begins).astype(np.uint64))
             text = text[begins]
-            found.append((a + text, at[begins] - own[text], at[ends] - own[text], grams[mark[begins]].view(np.int64), stretch.view(np.int64)))
+            found.append((a + text, at[begins] - own[text], at[ends] - own[text], named.view(np.int64), stretch.view(np.int64)))
         text, first, last, mark, stretch = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 5
         return _as_lists(text, len(texts), {"first": first.astype(np.int32), "last": last.astype(np.int32), "mark": mark, "stretch": stretch})
 
@@ -161,18 +173,29 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, gram: int = GRAM,
     """First and last start of repeated passages: ``doc_id``, ``version`` (hash of the text), ``first``, ``last``."""
     store = table_store(documents.sparkSession, "repeated-passages")
     rows = documents.select("doc_id", F.xxhash64("text").alias("version"), "text")
-    stretches = rows.select("doc_id", "version", F.inline(find_stretches(length, gram)("text")))
-    marks = stretches.groupBy("mark").agg(F.count("*").alias("n"), (F.min("stretch") != F.max("stretch")).alias("mixed"))
-    repeated = store(stretches.join(marks.where("n > 1").select("mark", "mixed"), "mark"))
+    named = rows.select(F.inline(find_stretches(length, gram)("text")))
+    counts = named.groupBy("mark").agg(F.count("*").alias("n"), (F.min("stretch") != F.max("stretch")).alias("mixed"))
+    marks = store(counts.where("n > 1").select("mark", "mixed"))
+    again = find_stretches(length, gram, partner_bits(marks.select(F.col("mark").alias("key"))))
+    repeated = store(rows.select("doc_id", "version", F.inline(again("text"))).join(marks, "mark"))
     one = F.min(F.struct("doc_id", "version", "first", "last")).alias("one")
     different = store(repeated.where("mixed").groupBy("mark", "stretch").agg(F.count("*").alias("n"), one))
     whole = repeated.where("not mixed").union(repeated.where("mixed").join(different.where("n > 1").select("mark", "stretch"), ["mark", "stretch"]).select(repeated.columns))
-    wanted = different.select("one.*", "mark").groupBy("doc_id", "version").agg(F.collect_list(F.struct("first", (F.col("last") + length).alias("end"), "mark")).alias("cut"))
-    cut = _with_text(rows, wanted, "cut").select("doc_id", "version", F.explode(F.arrays_zip("cut", F.arrow_udf(_cut_out, "array<binary>")("text", F.col("cut.first"), F.col("cut.end")).alias("piece"))).alias("x"))
+    wanted = store(different.select("one.*", "mark").groupBy("doc_id", "version").agg(F.collect_list(F.struct("first", (F.col("last") + length).alias("end"), "mark")).alias("cut")))
+    cut = _with_text(rows.where(has_partner(_text_key(), _texts_of(wanted))), wanted, "cut").select("doc_id", "version", F.explode(F.arrays_zip("cut", F.arrow_udf(_cut_out, "array<binary>")("text", F.col("cut.first"), F.col("cut.end")).alias("piece"))).alias("x"))
     pieces = store(cut.select("doc_id", "version", "x.cut.mark", "x.cut.first", "x.piece").dropDuplicates(["doc_id", "version", "first"]))
     return whole.select("doc_id", "version", "first", "last").union(_repeated_in_pieces(pieces, length, crowded))
 
 
+def _text_key() -> Column:
+    return F.xxhash64("doc_id", "version")
+
+
+def _texts_of(found: DataFrame) -> Broadcast:
+    """Bit table of the texts in which something was found."""
+    return partner_bits(found.select(_text_key().alias("key")))
+
+
 def _with_text(rows: DataFrame, found: DataFrame, column: str, how: str = "inner") -> DataFrame:
     """Join rows of texts with what was found in them; null ids match."""
     key = F.struct("doc_id", "version").alias("key")
@@ -204,7 +227,13 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, gram: int = GRAM,
     """
     rows = documents.select("doc_id", F.xxhash64("text").alias("version"), "text")
     found = repeated_spans(documents, length, gram, crowded)
-    by_text = found.groupBy("doc_id", "version").agg(F.collect_list(F.struct("first", (F.col("last") + length).alias("end"))).alias("spans"))
-    joined = _with_text(rows, by_text, "spans", "left")
+    store = table_store(documents.sparkSession, "repeats-by-text")
+    by_text = store(found.groupBy("doc_id", "version").agg(F.collect_list(F.struct("first", (F.col("last") + length).alias("end"))).alias("spans")))
+    listed = has_partner(_text_key(), _texts_of(by_text))
+    joined = _with_text(rows.where(listed), by_text, "spans", "left")
     without = F.arrow_udf(_without, "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
-    return joined.select("doc_id", without("text", F.col("spans.first"), F.col("spans.end")).alias("x")).select("doc_id", "x.*")
+    changed = joined.select("doc_id", without("text", F.col("spans.first"), F.col("spans.end")).alias("x")).select("doc_id", "x.*")
+    whole = F.coalesce("text", F.lit("")).cast("binary")
+    nothing = F.lit(0).cast("long")
+    unchanged = rows.where(~listed).select("doc_id", F.octet_length(whole).cast("long").alias("n_bytes"), nothing.alias("n_removed"), nothing.alias("n_spans"), whole.alias("kept"))
+    return changed.union(unchanged)
