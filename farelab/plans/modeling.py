@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -12,7 +13,7 @@ from farelab.operators import model as ML
 from farelab.plans import common as C
 from farelab.sources import sinks
 from farelab.sources.schemas import FEATURE_SCHEMA
-from farelab.sources.models import load_latest_model, publish_model
+from farelab.sources.models import latest_model_path, predictions_path, publish_model
 from farelab.sources.tables import run_dir, with_scalars
 
 
@@ -59,13 +60,14 @@ def train_regression(
     train = labelled.filter(F.col("split") == "train").drop("split")
     test = labelled.filter(F.col("split") == "test").drop("split")
     model = ML.regression_pipeline(categorical, numeric).fit(train)
+    tested = ML.predict(model, test)
     if model_name:
-        model_path = publish_model(spark, model, model_name)
+        model_path = publish_model(spark, model, model_name, predictions=tested)
+        pred_path = predictions_path(model_path)
     else:
-        model_path = f"{out_dir}/model"
+        model_path, pred_path = f"{out_dir}/model", f"{out_dir}/test_predictions"
         model.write().save(model_path)
-    pred_path = f"{out_dir}/test_predictions"
-    ML.predict(model, test).write.mode("overwrite").parquet(pred_path)
+        tested.write.mode("overwrite").parquet(pred_path)
     predictions = spark.read.parquet(pred_path)
     counts = labelled.agg(
         F.count_if(F.col("split") == "train").alias("train_rows"),
@@ -75,41 +77,46 @@ def train_regression(
     return TrainedModel(model_path, pred_path, metrics)
 
 
-def fit_fare_model(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[TrainedModel, DataFrame]:
+def fare_model_name(data_dir: str) -> str:
+    """Name of the fare model that is trained on the tables in ``data_dir``."""
+    return f"{FARE_MODEL}-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:10]}"
+
+
+def fit_fare_model(spark: SparkSession, data_dir: str, out_dir: str | None) -> TrainedModel:
     """Build the feature table, train the fare forest and publish it."""
     out = out_dir or run_dir(spark, "fare_model")
     features = feature_table_job(spark, data_dir, out)
-    trained = train_regression(
-        spark, features, ML.FARE_CATEGORICAL, ML.FARE_NUMERIC, out, model_name=FARE_MODEL
+    return train_regression(
+        spark, features, ML.FARE_CATEGORICAL, ML.FARE_NUMERIC, out, model_name=fare_model_name(data_dir)
     )
-    return trained, features
+
+
+def current_fare_model(spark: SparkSession, data_dir: str) -> str:
+    """Path of the saved fare model of ``data_dir``; trains one only if there is none."""
+    try:
+        return latest_model_path(spark, fare_model_name(data_dir))
+    except FileNotFoundError:
+        return fit_fare_model(spark, data_dir, None).model_path
 
 
 def price_model_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train the fare forest; one row of rmse, r2, train_rows, test_rows."""
-    trained, _ = fit_fare_model(spark, data_dir, out_dir)
-    return trained.metrics.select("rmse", "r2", "train_rows", "test_rows")
+    return fit_fare_model(spark, data_dir, out_dir).metrics.select("rmse", "r2", "train_rows", "test_rows")
 
 
 def fare_scoring_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score every complete feature row with the current saved fare model.
-
-    The model is trained and published first, then loaded back from the
-    model store, as a separate scoring run would load it.
-    """
+    """Score every complete feature row with the current saved fare model."""
     out = out_dir or run_dir(spark, "fare_scoring")
-    _, features = fit_fare_model(spark, data_dir, out)
-    model = load_latest_model(spark, FARE_MODEL)
-    clean = ML.complete_rows(features)
+    model = PipelineModel.load(current_fare_model(spark, data_dir))
+    clean = ML.complete_rows(feature_table_job(spark, data_dir, out))
     scored_path = f"{out}/scored"
     ML.predict(model, clean).write.mode("overwrite").parquet(scored_path)
     return spark.read.parquet(scored_path)
 
 
-def prediction_sample(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Actual against predicted mean fare per airline over held-out rows."""
-    trained, _ = fit_fare_model(spark, data_dir, out_dir)
-    return ML.prediction_sample(spark.read.parquet(trained.predictions_path))
+def prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual against predicted mean fare per airline over the held-out rows of the saved fare model."""
+    return ML.prediction_sample(spark.read.parquet(predictions_path(current_fare_model(spark, data_dir))))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelab.sources.sinks import path_exists
@@ -23,11 +23,20 @@ def registry_dir(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/farelab/models"
 
 
-def publish_model(spark: SparkSession, model: PipelineModel, name: str, registry: str | None = None) -> str:
-    """Save ``model`` as the new current version of ``name``; return its path."""
+def predictions_path(model_path: str) -> str:
+    """Where the test predictions of a published model are stored."""
+    return f"{model_path}-test-predictions"
+
+
+def publish_model(
+    spark: SparkSession, model: PipelineModel, name: str, registry: str | None = None, predictions: DataFrame | None = None
+) -> str:
+    """Save ``model``, and its test ``predictions``, as the new current version of ``name``; return its path."""
     root = registry or registry_dir(spark)
     path = f"{root}/{name}/{uuid.uuid4().hex}"
     model.write().save(path)
+    if predictions is not None:
+        predictions.write.parquet(predictions_path(path))
     spark.createDataFrame([(name, path)], "name string, path string").withColumn(
         "published_at", F.current_timestamp()
     ).write.mode("append").parquet(f"{root}/_index")

@@ -14,8 +14,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from farelab.operators.events import bronze_events, is_valid_fare, standardize_fares
@@ -64,18 +66,39 @@ def bronze_query(messages: DataFrame, paths: LayerPaths, trigger: str | None = N
     )
 
 
+# Parts of a micro-batch that are sorted in memory, one at a time.
+COPY_BUCKETS = 4096
+
+
+def earliest_copies_first(events: DataFrame) -> DataFrame:
+    """Order the copies of each event id in a micro-batch by event time, then payload.
+
+    All copies of an id leave one task in this order, and a shuffle keeps the
+    order of one task's rows, so ``dropDuplicates`` meets the earliest first.
+    """
+    def ordered(rows: pa.Table) -> pa.Table:
+        return rows.sort_by([("event_time", "ascending"), ("payload", "ascending")])
+
+    # Times go as numbers, whatever the session's time zone is called.
+    times = [f.name for f in events.schema if isinstance(f.dataType, T.TimestampType)]
+    numbers = events.withColumns({name: F.unix_micros(name) for name in times})
+    bucket = F.pmod(F.xxhash64("event_id"), F.lit(COPY_BUCKETS))
+    return numbers.groupBy(bucket).applyInArrow(ordered, numbers.schema).withColumns({name: F.timestamp_micros(name) for name in times})
+
+
 def silver_stream(
     bronze: DataFrame, delay: str = WATERMARK_DELAY, bounded_state: bool = False
 ) -> DataFrame:
     """Streaming silver: watermark, validation, dedup by id, standardisation.
 
-    The watermark is set once, on the input. Default dedup keeps every id
-    for the life of the query (exactly one row per id ever); with
-    ``bounded_state`` an id's state expires once the watermark passes its
-    event time plus the delay, so state stays bounded on a long-running
-    stream but an id that reappears after that is admitted again.
+    Of the copies in the first micro-batch that has an id, the earliest that is
+    not late stays. Default dedup keeps every id for the life of the query
+    (exactly one row per id ever); with ``bounded_state`` an id's state expires
+    once the watermark passes its event time plus the delay, so state stays
+    bounded on a long-running stream but an id that reappears after that is
+    admitted again.
     """
-    w = bronze.withWatermark("event_time", delay).filter(is_valid_fare())
+    w = earliest_copies_first(bronze.filter(is_valid_fare())).withWatermark("event_time", delay)
     deduped = w.dropDuplicatesWithinWatermark(["event_id"]) if bounded_state else w.dropDuplicates(["event_id"])
     return standardize_fares(deduped)
 

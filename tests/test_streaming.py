@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -82,6 +83,29 @@ def test_silver_drops_late_events_across_batches(spark, scratch):
     assert ids == ["a", "b", "c", "d", "f"]
 
 
+def test_silver_keeps_the_earliest_copy_of_the_first_batch(spark, scratch):
+    # Made-up events: id, minute and price; batches are read one after the other.
+    batches = [
+        [("a", "10:09", 1.0), ("a", "10:03", 2.0), ("a", "10:03", 3.0), ("b", None, 4.0), ("b", "10:05", 5.0), ("c", None, 6.0), ("d", "10:00", 0.0)],
+        [("a", "10:02", 7.0), ("d", "10:08", 8.0), ("e", "09:58", 9.0), ("f", "09:58", 10.0), ("f", "10:07", 11.0), ("g", None, 12.0)],
+    ]
+    schema = "key binary, value binary, timestamp timestamp"
+    os.makedirs(f"{scratch}/in")
+    stream = spark.readStream.schema(schema).parquet(f"{scratch}/in")
+    silver = L.silver_stream(E.bronze_events(stream))
+    for rows in batches:
+        events = [{"event_id": i, "event_time": t and f"2025-01-01T{t}:00Z", "price": p, "duration": 1.0} for i, t, p in rows]
+        values = [(None, bytearray(json.dumps(e).encode()), None) for e in events]
+        spark.createDataFrame(values, schema).repartition(3).write.mode("append").parquet(f"{scratch}/in")
+        spark.conf.set(L.MULTIPLE_STATEFUL, "false")
+        try:
+            silver.writeStream.format("parquet").option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/check").trigger(availableNow=True).start().awaitTermination()
+        finally:
+            spark.conf.unset(L.MULTIPLE_STATEFUL)
+    got = {r.event_id: (r.price, r.event_time is None, r.kafka_timestamp) for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert got == {"a": (2.0, False, None), "b": (5.0, False, None), "c": (6.0, True, None), "d": (8.0, False, None), "f": (11.0, False, None), "g": (12.0, True, None)}
+
+
 def test_latest_fares_upsert_is_idempotent(spark, sf_dir, scratch):
     files = C.search_files(spark, sf_dir)
     table = f"{scratch}/latest"
