@@ -7,14 +7,14 @@ path. Unigram models take the path of the highest total score (Viterbi). BPE mod
 the best rank first and merge along it, which is the same as merging pair after pair.
 
 Documents then look their words up. The most frequent ``MAX_WORDS`` words are sent to the executors;
-rarer and very long ones are merged on the spot by the same rule.
+rarer and very long ones are merged on the spot, by the same lattice and the same fold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +28,14 @@ from farelab.llm.storage import table_store
 MAX_WORDS = 400_000
 #: Longest word, in characters, that the dictionary takes.
 MAX_WORD_CHARS = 60
-#: Words outside the dictionary that a task remembers.
-RARE_WORDS = 50_000
+#: Longest word outside the dictionary, in bytes, that is merged together with others: its places fit into 64 bits.
+MAX_MASK_BYTES = 63
+#: Leading bits of a name that rule out most strings that are no piece.
+NAME_BITS = 20
 SPAN_BYTES = 1 << 19
 COUNT_BYTES = 1 << 20
+#: Pieces that are spelled out at a time.
+SPAN_PIECES = 1 << 17
 #: How SentencePiece writes a space.
 SPACE = "▁"
 #: Penalty below the worst score for a character that no piece has, as in the SentencePiece library.
@@ -42,6 +46,14 @@ _INVERSE = pow(_FACTOR, -1, 2**64)
 _BYTE_CODES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_FACTOR))
 
 
+def substring_names(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from starts and ends of substrings to their names (hashes), the same wherever a substring stands."""
+    powers = np.cumprod(np.r_[np.ones(1, np.uint64), np.full(len(data), _FACTOR, np.uint64)])
+    inverse = np.cumprod(np.r_[np.ones(1, np.uint64), np.full(len(data), _INVERSE, np.uint64)])
+    sums = np.r_[np.zeros(1, np.uint64), np.cumsum(_BYTE_CODES[data] * powers[:-1])]
+    return lambda first, last: mixed((sums[last] - sums[first]) * inverse[first] + (last - first).astype(np.uint64))
+
+
 @dataclass
 class PieceTable:
     """Vocabulary of a SentencePiece model: each text piece with its id and score, and the id of byte 0."""
@@ -58,9 +70,29 @@ class PieceTable:
         return max(map(len, self.pieces), default=1)
 
     @cached_property
-    def rare_word(self) -> Callable[[str], list[int]]:
-        """Encodes a word that is not in the dictionary; remembers the last ones."""
-        return lru_cache(RARE_WORDS)(lambda word: merge_word(word, self))
+    def longest_bytes(self) -> int:
+        """UTF-8 bytes of the longest piece."""
+        return max((len(piece.encode()) for piece in self.pieces), default=1)
+
+    @cached_property
+    def named(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Names of all text pieces, sorted, with ids and ranks (0 is merged first), and which leading bits names have."""
+        texts = [piece.encode() for piece in self.pieces]
+        ends = np.cumsum([len(x) for x in texts], dtype=np.int64)
+        names = substring_names(np.frombuffer(b"".join(texts), np.uint8))(np.r_[0, ends[:-1]], ends)
+        ids, scores = (np.array(x) for x in zip(*self.pieces.values(), strict=True))
+        order = np.argsort(names)
+        known = np.zeros(1 << NAME_BITS, bool)
+        known[names >> np.uint64(64 - NAME_BITS)] = True
+        return names[order], ids[order].astype(np.int32), np.unique(-scores, return_inverse=True)[1][order], known
+
+    def find(self, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the names are pieces, and the places of those in ``named``."""
+        pieces, _, _, known = self.named
+        maybe = np.flatnonzero(known[names >> np.uint64(64 - NAME_BITS)])
+        at = np.minimum(np.searchsorted(pieces, names[maybe]), len(pieces) - 1)
+        same = pieces[at] == names[maybe]
+        return maybe[same], at[same]
 
     @cached_property
     def joins(self) -> np.ndarray:
@@ -122,11 +154,7 @@ def _words(texts: pa.Array, joins: np.ndarray, size: int = SPAN_BYTES) -> Iterat
         cut[heads] = True
         edges = np.flatnonzero(cut)
         first, last = edges[:-1], edges[1:]
-        powers = np.cumprod(np.r_[np.ones(1, np.uint64), np.full(len(run), _FACTOR, np.uint64)])
-        inverse = np.cumprod(np.r_[np.ones(1, np.uint64), np.full(len(run), _INVERSE, np.uint64)])
-        sums = np.r_[np.zeros(1, np.uint64), np.cumsum(_BYTE_CODES[run] * powers[:-1])]
-        names = mixed((sums[last] - sums[first]) * inverse[first] + (last - first).astype(np.uint64))
-        yield a, b, run, a + filled[np.searchsorted(heads, first, "right") - 1], first, last, names
+        yield a, b, run, a + filled[np.searchsorted(heads, first, "right") - 1], first, last, substring_names(run)(first, last)
 
 
 def count_words(texts: DataFrame, table: PieceTable) -> DataFrame:
@@ -237,6 +265,66 @@ def merge_word(word: str, table: PieceTable) -> list[int]:
     return [n for at, k in path for n in ([k] if k >= 0 else [table.first_byte + b for b in word[at].encode()])]
 
 
+def merge_words(data: np.ndarray, starts: np.ndarray, table: PieceTable) -> tuple[np.ndarray, np.ndarray]:
+    """Piece ids of many words of at most ``MAX_MASK_BYTES`` bytes at once, joined, and how many each word has.
+
+    The lattice and the fold of ``encode_words`` for BPE models: the words' best edges merge first, then
+    their second ones, and so on. Places are counted in bytes.
+    """
+    _, ids, ranks, _ = table.named
+    name_of, one = substring_names(data), np.uint64(1)
+    sizes, everywhere = np.diff(starts), np.arange(len(data))
+    word = np.repeat(np.arange(len(sizes)), sizes)
+    place, left = (everywhere - starts[word]).astype(np.uint64), starts[word + 1] - everywhere
+    cuts = np.bitwise_or.reduceat(np.where(data & 0xC0 != 0x80, one << place, np.uint64(0)), starts[:-1]) | (one << sizes.astype(np.uint64))
+    edges = []
+    for length in range(2, min(table.longest_bytes, sizes.max()) + 1):
+        at = np.flatnonzero(left >= length)
+        hit, piece = table.find(name_of(at, at + length))
+        edges.append((at[hit], np.full(len(hit), length), ranks[piece]))
+    first, length, rank = (np.concatenate(x) for x in zip(*edges, strict=True)) if edges else np.zeros((3, 0), np.int64)
+    order = np.lexsort((length, first + length, rank, word[first]))
+    first, length = first[order], length[order].astype(np.uint64)
+    start, end = one << place[first], one << (place[first] + length)
+    ends, inside = start | end, end - (start << one)
+    begins = np.searchsorted(word[first], np.arange(len(sizes) + 1))
+    waiting, turn = np.flatnonzero(np.diff(begins)), 0
+    while len(waiting):
+        edge, cut = begins[waiting] + turn, cuts[waiting]
+        fits = (cut & ends[edge] == ends[edge]) & (np.bitwise_count(cut & inside[edge]) == 1)
+        cuts[waiting[fits]] &= ~inside[edge[fits]]
+        turn += 1
+        waiting = waiting[begins[waiting] + turn < begins[waiting + 1]]
+    heads = np.flatnonzero((cuts[word] >> place) & one)
+    tails = np.r_[heads[1:], len(data)]
+    hit, piece = table.find(name_of(heads, tails))
+    number = np.full(len(heads), -1, np.int32)
+    number[hit] = ids[piece]
+    # A character that is no piece is spelled in bytes.
+    counts = np.where(number >= 0, 1, tails - heads)
+    spelled = table.first_byte + data[_gathered(heads, counts)].astype(np.int32)
+    number = np.repeat(number, counts)
+    return np.where(number >= 0, number, spelled), np.bincount(word[heads], counts, len(sizes)).astype(np.int64)
+
+
+def merge_rare(data: np.ndarray, first: np.ndarray, last: np.ndarray, table: PieceTable) -> tuple[np.ndarray, np.ndarray]:
+    """Piece ids of the words between ``first`` and ``last`` in ``data``, joined, and how many each word has."""
+    together = (last - first <= MAX_MASK_BYTES) & table.merges
+    short, long = np.flatnonzero(together), np.flatnonzero(~together)
+    found, counts = [np.zeros(0, np.int32)], np.zeros(len(first), np.int64)
+    if len(short):
+        sizes = last[short] - first[short]
+        ids, counts[short] = merge_words(data[_gathered(first[short], sizes)], np.r_[0, np.cumsum(sizes)], table)
+        found.append(ids)
+    for k in long:
+        found.append(np.array(merge_word(data[first[k] : last[k]].tobytes().decode(), table), np.int32))
+        counts[k] = len(found[-1])
+    order = np.r_[short, long]
+    starts = np.empty(len(first), np.int64)
+    starts[order] = np.r_[0, np.cumsum(counts[order])][:-1]
+    return np.concatenate(found)[_gathered(starts, counts)], counts
+
+
 def learn_words(texts: DataFrame, table: PieceTable, max_words: int = MAX_WORDS) -> PieceTable:
     """The table with a dictionary of the most frequent words of the column ``text``, at most ``max_words``."""
     words = table_store(texts.sparkSession, "words")(count_words(texts, table))
@@ -261,55 +349,79 @@ def _gathered(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
+def encode_texts(texts: pa.Array, table: PieceTable) -> pa.ListArray:
+    """Piece ids of each text; null and empty texts have none."""
+    names, begins, numbers = table.words
+    counts, out = np.zeros(len(texts), np.int64), [np.zeros(0, np.int32)]
+    for _, _, run, text, first, last, own in _words(texts, table.joins):
+        different, at, which = np.unique(own, return_index=True, return_inverse=True)
+        place = np.minimum(np.searchsorted(names, different), max(0, len(names) - 1))
+        rare = np.flatnonzero(names[place] != different) if len(names) else np.arange(len(different))
+        merged, lengths = merge_rare(run, first[at[rare]], last[at[rare]], table)
+        starts, sizes = (begins[place], begins[place + 1] - begins[place]) if len(names) else np.zeros((2, len(different)), np.int64)
+        # Rare words stand behind those of the dictionary that this run uses.
+        common = np.ones(len(different), bool)
+        common[rare] = False
+        local = np.r_[numbers[_gathered(starts[common], sizes[common])], merged].astype(np.int32)
+        sizes[rare] = lengths
+        starts = np.empty(len(different), np.int64)
+        starts[np.r_[np.flatnonzero(common), rare]] = np.r_[0, np.cumsum(np.r_[sizes[common], lengths])][:-1]
+        out.append(local[_gathered(starts[which], sizes[which])])
+        counts += np.bincount(text, sizes[which], len(texts)).astype(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(counts)].astype(np.int32)), pa.array(np.concatenate(out)))
+
+
+def decode_texts(ids: pa.ListArray, table: PieceTable) -> pa.Array:
+    """Text of each list of piece ids, without the leading space; bytes that are no UTF-8 become U+FFFD."""
+    data, starts = table.spelled
+    sizes = np.diff(starts)
+    numbers = ids.flatten().to_numpy(zero_copy_only=False)
+    ends = np.r_[0, np.cumsum(pa.compute.fill_null(pa.compute.list_value_length(ids), 0).to_numpy(zero_copy_only=False))]
+    out = []
+    for a, b in spans(ends, SPAN_PIECES):
+        own = numbers[ends[a] : ends[b]]
+        lengths = sizes[own]
+        whole = data[_gathered(starts[own], lengths)].tobytes()
+        edges = np.r_[0, np.cumsum(lengths)][ends[a : b + 1] - ends[a]].tolist()
+        out += [whole[x:y].removeprefix(b" ").decode("utf-8", "replace") for x, y in zip(edges, edges[1:], strict=False)]
+    return pa.array(out, pa.string())
+
+
 def encode(text: Column, table: Broadcast) -> Column:
-    """Piece ids of a text column; null and empty texts have none."""
+    """``encode_texts`` for a text column."""
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        pieces = table.value
-        rare_word = pieces.rare_word
-        names, begins, numbers = pieces.words
-        counts, out = np.zeros(len(texts), np.int64), [np.zeros(0, np.int32)]
-        for _, _, run, text, first, last, own in _words(texts, pieces.joins):
-            different, at, which = np.unique(own, return_index=True, return_inverse=True)
-            place = np.minimum(np.searchsorted(names, different), max(0, len(names) - 1))
-            rare = np.flatnonzero(names[place] != different) if len(names) else np.arange(len(different))
-            whole = run.tobytes()
-            merged = [rare_word(whole[a:b].decode()) for a, b in zip(first[at[rare]].tolist(), last[at[rare]].tolist(), strict=True)]
-            starts, sizes = (begins[place], begins[place + 1] - begins[place]) if len(names) else np.zeros((2, len(different)), np.int64)
-            lengths = np.array([len(x) for x in merged], np.int64)
-            # Rare words stand behind those of the dictionary that this run uses.
-            common = np.ones(len(different), bool)
-            common[rare] = False
-            local = np.r_[numbers[_gathered(starts[common], sizes[common])], np.array([n for x in merged for n in x], np.int32)].astype(np.int32)
-            sizes[rare] = lengths
-            starts = np.empty(len(different), np.int64)
-            starts[np.r_[np.flatnonzero(common), rare]] = np.r_[0, np.cumsum(np.r_[sizes[common], lengths])][:-1]
-            out.append(local[_gathered(starts[which], sizes[which])])
-            counts += np.bincount(text, sizes[which], len(texts)).astype(np.int64)
-        return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(counts)].astype(np.int32)), pa.array(np.concatenate(out)))
+        return encode_texts(texts, table.value)
 
     return ids(text)
 
 
 def decode(ids: Column, table: Broadcast) -> Column:
-    """Text of a column of piece ids, without the leading space; bytes that are no UTF-8 become U+FFFD."""
+    """``decode_texts`` for a column of piece ids."""
 
     @F.arrow_udf("string")
     def texts(column: pa.Array) -> pa.Array:
-        data, starts = table.value.spelled
-        sizes = np.diff(starts)
-        numbers = column.flatten().to_numpy(zero_copy_only=False)
-        ends = np.r_[0, np.cumsum(pa.compute.fill_null(pa.compute.list_value_length(column), 0).to_numpy(zero_copy_only=False))]
-        out = []
-        for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True):
-            own = numbers[a:b]
-            out.append(data[_gathered(starts[own], sizes[own])].tobytes().removeprefix(b" ").decode("utf-8", "replace"))
-        return pa.array(out, pa.string())
+        return decode_texts(column, table.value)
 
     return texts(ids)
 
 
+def encode_checked(text: Column, table: Broadcast) -> Column:
+    """Piece ids of a text column, and whether decoding them gives the text back (null as empty).
+
+    Texts and ids cross between Spark and Python once, not once each for encoding and decoding.
+    """
+
+    @F.arrow_udf("pieces array<int>, restored boolean")
+    def checked(texts: pa.Array) -> pa.Array:
+        ids = encode_texts(texts, table.value)
+        same = pa.compute.equal(decode_texts(ids, table.value), pa.compute.fill_null(texts, "").cast(pa.string()))
+        return pa.StructArray.from_arrays([ids, same], ["pieces", "restored"])
+
+    return checked(text)
+
+
 def tokenize(documents: DataFrame, table: PieceTable, max_words: int = MAX_WORDS) -> DataFrame:
     """Encode every document, and decode it again as a check.
 
@@ -319,6 +431,5 @@ def tokenize(documents: DataFrame, table: PieceTable, max_words: int = MAX_WORDS
     """
     spark: SparkSession = documents.sparkSession
     shared = spark.sparkContext.broadcast(learn_words(documents, table, max_words))
-    encoded = documents.select("doc_id", "text", encode(F.col("text"), shared).alias("pieces"))
-    restored = decode(F.col("pieces"), shared) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", restored.alias("restored"))
+    encoded = documents.select("doc_id", encode_checked(F.col("text"), shared).alias("x"))
+    return encoded.select("doc_id", F.size("x.pieces").alias("n_pieces"), "x.pieces", "x.restored")
