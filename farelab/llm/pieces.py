@@ -34,6 +34,7 @@ MAX_MASK_BYTES = 63
 NAME_BITS = 20
 SPAN_BYTES = 1 << 19
 COUNT_BYTES = 1 << 20
+PART_BYTES = 1 << 22
 #: Pieces that are spelled out at a time.
 SPAN_PIECES = 1 << 17
 #: How SentencePiece writes a space.
@@ -157,13 +158,19 @@ def _words(texts: pa.Array, joins: np.ndarray, size: int = SPAN_BYTES) -> Iterat
         yield a, b, run, a + filled[np.searchsorted(heads, first, "right") - 1], first, last, substring_names(run)(first, last)
 
 
+def _parts(texts: pa.Array) -> Iterator[pa.Array]:
+    """Slices of about ``PART_BYTES`` bytes, so that what is made of them never fills the memory for a whole batch."""
+    for a, b in spans(text_bytes(texts)[1], PART_BYTES):
+        yield texts.slice(a, b - a)
+
+
 def count_words(texts: DataFrame, table: PieceTable) -> DataFrame:
     """The different words of the column ``text``: ``name`` (hash), ``word`` and ``count``."""
     joins = table.joins
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, run, _, first, last, names in _words(batch.column(0), joins, COUNT_BYTES):
+        for part in (part for batch in batches for part in _parts(batch.column(0))):
+            for _, _, run, _, first, last, names in _words(part, joins, COUNT_BYTES):
                 found, at, counts = np.unique(names, return_index=True, return_counts=True)
                 whole = run.tobytes()
                 words = [whole[a:b].decode() for a, b in zip(first[at].tolist(), last[at].tolist(), strict=True)]
@@ -415,9 +422,11 @@ def encode_checked(text: Column, table: Broadcast) -> Column:
 
     @F.arrow_udf("pieces array<int>, restored boolean")
     def checked(texts: pa.Array) -> pa.Array:
-        ids = encode_texts(texts, table.value)
-        same = pa.compute.equal(decode_texts(ids, table.value), pa.compute.fill_null(texts, "").cast(pa.string()))
-        return pa.StructArray.from_arrays([ids, same], ["pieces", "restored"])
+        ids, same = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.bool_())]
+        for part in _parts(texts):
+            ids.append(encode_texts(part, table.value))
+            same.append(pa.compute.equal(decode_texts(ids[-1], table.value), pa.compute.fill_null(part, "").cast(pa.string())))
+        return pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(same)], ["pieces", "restored"])
 
     return checked(text)
 
