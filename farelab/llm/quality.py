@@ -22,7 +22,7 @@ from farelab.llm.buffers import mixed, spans, text_bytes
 BUCKET_BITS = 18
 #: Bytes of text whose n-grams are hashed at a time.
 SPAN_BYTES = 1 << 19
-#: Labelled texts and bytes of each that training takes at most; the sample is drawn by a hash of the id.
+#: Labelled texts that training takes at most, about; the sample is drawn by a hash of the id.
 MAX_EXAMPLES = 12_000
 EPOCHS = 3
 #: FTRL-proximal: learning rate, its offset, and the two penalties.
@@ -120,7 +120,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_examples: int = MAX
     known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("quality").alias("quality"))
     share = min(1.0, max_examples / max(1, known.count()))
     drawn = known.where(F.pmod(F.xxhash64(F.lit("draw"), "doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    sample = documents.select("doc_id", "text").join(drawn, "doc_id")
+    # One text of each id, so that repeated rows don't enlarge the sample.
+    sample = documents.select("doc_id", "text").join(drawn, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.min("quality").alias("quality"))
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("turn")
