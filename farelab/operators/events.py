@@ -96,14 +96,14 @@ def standardize_fares(df: DataFrame, updated_at: Column | None = None) -> DataFr
     return out.select(*SILVER_SCHEMA.fieldNames())
 
 
-def dedup_events(df: DataFrame) -> DataFrame:
-    """One row per ``event_id``: the earliest ``event_time``, then smallest payload.
+def dedup_events(df: DataFrame, *ties: str) -> DataFrame:
+    """One row per ``event_id``: the earliest ``event_time``, then smallest payload, then lowest ``ties`` columns.
 
     ``row_number() = 1`` lets Spark cut each id's rows to one before the
     shuffle (a partial window group limit), so re-delivered copies cost little.
     """
     w = Window.partitionBy("event_id").orderBy(
-        F.col("event_time").asc_nulls_last(), F.col("payload").asc_nulls_last()
+        F.col("event_time").asc_nulls_last(), F.col("payload").asc_nulls_last(), *(F.col(c).asc_nulls_last() for c in ties)
     )
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 

@@ -122,9 +122,10 @@ def rate_intervals(rates: DataFrame) -> DataFrame:
     )
 
 
-def normalize_currency(offer_df: DataFrame, rates: DataFrame) -> DataFrame:
+def normalize_currency(offer_df: DataFrame, rates: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each priced offer in rupees at the latest rate on or before its UTC
-    scrape date; NULL rate and price when none qualifies.
+    scrape date; NULL rate and price when none qualifies. ``keep`` names
+    further offer columns to carry along.
 
     An as-of join: rates become intervals and join on currency equality plus
     an interval condition. The rate table is broadcast when small (it grows
@@ -147,6 +148,7 @@ def normalize_currency(offer_df: DataFrame, rates: DataFrame) -> DataFrame:
         "price",
         F.col("rate").cast("decimal(18,6)").alias("rate"),
         (F.col("price").cast("double") * F.col("rate").cast("double")).alias("price_inr"),
+        *keep,
     )
 
 

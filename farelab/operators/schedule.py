@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelab.functions.calendar import weekday_number
 from farelab.functions.text import capitalize_words, strip
 from farelab.sources.tables import with_scalars
 
+EARTH_RADIUS_KM = 6371.0
+
 
 def schedule_city(c):
     """Stripped, per-word capitalised city; NULL when missing or empty."""
@@ -154,13 +156,18 @@ def eligible_airports(
     airports: DataFrame,
     country: str = "IN",
     types: tuple[str, ...] = ("large_airport", "medium_airport"),
+    regions: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Airports in ``country`` with scheduled service and one of ``types``."""
+    """Airports in ``country`` with scheduled service and one of ``types``.
+
+    ``regions`` lists the admitted ``iso_region`` codes; empty admits all.
+    """
     return airports.filter(
         (F.col("iso_country") == country)
         & F.coalesce(F.col("scheduled_service"), F.lit(False))
         & F.col("type").isin(*types)
-    ).select("iata_code", "name", "latitude", "longitude")
+        & (F.col("iso_region").isin(*regions) if regions else F.lit(True))
+    )
 
 
 def airport_enrichment(searches: DataFrame, airports: DataFrame, **eligibility) -> DataFrame:
@@ -183,3 +190,46 @@ def airport_enrichment(searches: DataFrame, airports: DataFrame, **eligibility)
         "arrival_name", "arrival_latitude", "arrival_longitude",
         (F.col("_d").isNotNull() & F.col("_a").isNotNull()).alias("both_known"),
     )
+
+
+def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Distance on the sphere by the haversine formula; NULL when a coordinate is NULL or NaN."""
+    a = F.pow(F.sin(F.radians(lat2 - lat1) / 2), 2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(
+        F.sin(F.radians(lon2 - lon1) / 2), 2
+    )
+    km = 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
+    known = lat1 + lon1 + lat2 + lon2
+    return F.when(known.isNotNull() & ~F.isnan(known), km)
+
+
+def route_map_fares(searches: DataFrame, rupee_offers: DataFrame, airports: DataFrame, **eligibility) -> DataFrame:
+    """Places, distance and rupee fares of every searched route between eligible airports.
+
+    ``rupee_offers`` has ``departure_id``, ``arrival_id`` and ``price_inr``; a
+    route without a priced offer stays, with NULL fares. Of several airports with
+    one code, that with the lowest region and place counts.
+    """
+    place = F.min(F.struct("iso_region", "latitude", "longitude")).alias("at")
+    ok = eligible_airports(airports, **eligibility).groupBy("iata_code").agg(place)
+    ends = [
+        ok.select(
+            F.col("iata_code").alias(f"{end}_id"), F.col("at.iso_region").alias(f"{end}_region"),
+            F.col("at.latitude").alias(f"{end}_latitude"), F.col("at.longitude").alias(f"{end}_longitude"),
+        )
+        for end in ("departure", "arrival")
+    ]
+    routes = searches.select("departure_id", "arrival_id").distinct().join(ends[0], "departure_id").join(ends[1], "arrival_id")
+    fares = rupee_offers.groupBy("departure_id", "arrival_id").agg(
+        F.count("price_inr").alias("offers"),
+        F.min("price_inr").alias("min_price_inr"),
+        F.avg("price_inr").alias("avg_price_inr"),
+    )
+    places = ("departure_latitude", "departure_longitude", "arrival_latitude", "arrival_longitude")
+    km = F.col("distance_km")
+    return routes.withColumn("distance_km", great_circle_km(*map(F.col, places))).join(
+        fares, ["departure_id", "arrival_id"], "left"
+    ).select(
+        "departure_id", "arrival_id", "departure_region", "arrival_region", *places, "distance_km",
+        F.coalesce("offers", F.lit(0)).alias("offers"), "min_price_inr", "avg_price_inr",
+        F.when(km > 0, F.col("avg_price_inr") / km).alias("price_per_km"),
+    )

@@ -144,3 +144,21 @@ def fare_replay_job(
     stored = spark.read.parquet(f"{out}/events")
     sinks.publish_messages(E.events_to_messages(stored), f"{out}/messages")
     return stored
+
+
+def message_accounting(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Outcome of every broker message per day, reconciled with the stored bronze and silver tables."""
+    out = out_dir or run_dir(spark, "accounting")
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{out}/{name}")
+        return spark.read.schema(frame.schema).parquet(f"{out}/{name}")
+
+    bronze = stored(C.bronze(spark, data_dir), "bronze")
+    silver = stored(E.silver_events(bronze), "silver")
+    days = stored(Q.message_accounting(bronze), "days")
+    counted = days.agg(F.coalesce(F.sum("messages"), F.lit(0)), F.coalesce(F.sum("kept"), F.lit(0))).first()
+    rows = (bronze.count(), silver.count())
+    if tuple(counted) != rows:
+        raise ValueError(f"accounted for {tuple(counted)} bronze and silver rows; the stored tables have {rows}")
+    return days

@@ -119,6 +119,12 @@ def prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return ML.prediction_sample(spark.read.parquet(predictions_path(current_fare_model(spark, data_dir))))
 
 
+def prediction_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every held-out row of the saved fare model with its features, price and predicted price."""
+    predictions = spark.read.parquet(predictions_path(current_fare_model(spark, data_dir)))
+    return predictions.select(*ML.FARE_CATEGORICAL, *ML.FARE_NUMERIC, "price", "predicted_price")
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete feature rows labelled 'train' or 'test'."""
     features = ML.fare_features(C.silver(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelab.operators import model as ML
 from farelab.operators import schedule as S
+from farelab.operators.pricing import normalize_currency
 from farelab.plans import common as C
 
 
@@ -34,6 +35,13 @@ def airport_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.airport_enrichment(C.searches(spark, data_dir), C.table(spark, data_dir, "airports"))
 
 
+def route_map_fares(spark: SparkSession, data_dir: str, **eligibility) -> DataFrame:
+    """Distance and rupee fare per kilometre of every searched route; ``eligibility`` picks country, types and regions."""
+    rates = C.table(spark, data_dir, "fx_rates")
+    fares = normalize_currency(C.offer_table(spark, data_dir), rates, keep=("departure_id", "arrival_id"))
+    return S.route_map_fares(C.searches(spark, data_dir), fares, C.table(spark, data_dir, "airports"), **eligibility)
+
+
 def offer_schedule_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Direct offers per flight number checked against the schedule and weekday."""
     return S.offer_schedule_match(C.offer_table(spark, data_dir), C.table(spark, data_dir, "flight_schedule"))

@@ -163,3 +163,25 @@ def test_event_time_needs_an_offset(spark):
     got = {r.event_id: r.event_time for r in E.bronze_events(messages(spark, payloads)).collect()}
     assert got["0"] == T0 and got["1"] == dt.datetime(2026, 3, 1, 10, 0, 0, 500000)
     assert got["2"] is None and got["3"] is None and got["4"] is None and got["n"] is None
+
+
+def test_message_accounting(spark):
+    bronze = spark.createDataFrame(
+        [
+            # id, time of the event, payload, day of delivery, price
+            ("a", 9, "{}", 2, 5.0),
+            ("a", 9, "{}", 1, 5.0),
+            ("a", None, "{}", 1, 5.0),
+            ("b", 9, "{}", 1, -1.0),
+            (None, 9, "{}", 2, 5.0),
+            ("c", 9, "{} x", 2, None),
+            (None, None, None, 3, None),
+        ],
+        "event_id string, hour int, payload string, day int, price double",
+    ).select(
+        "event_id", "payload", "price", F.lit(1.0).alias("duration"),
+        F.make_timestamp(F.lit(2026), F.lit(3), F.lit(5), "hour", F.lit(0), F.lit(0)).alias("event_time"),
+        F.make_timestamp(F.lit(2026), F.lit(4), "day", F.lit(12), F.lit(0), F.lit(0)).alias("kafka_timestamp"),
+    )
+    got = {r.broker_date.day: (r.messages, r.unreadable, r.invalid, r.duplicate, r.kept) for r in Q.message_accounting(bronze).collect()}
+    assert got == {1: (3, 0, 1, 1, 1), 2: (3, 1, 1, 1, 0), 3: (1, 1, 0, 0, 0)}

@@ -79,3 +79,25 @@ def test_airport_enrichment(spark):
     got = {r.path: r for r in S.airport_enrichment(searches, airports).collect()}
     assert got["p1"].departure_name == "Alder Intl" and got["p1"].arrival_name is None and not got["p1"].both_known
     assert got["p2"].both_known
+
+
+def test_route_map_fares(spark):
+    searches = spark.createDataFrame([("AAA", "BBB"), ("AAA", "BBB"), ("BBB", "AAA"), ("AAA", "CCC"), ("AAA", "XXX")], "departure_id string, arrival_id string")
+    offers = spark.createDataFrame(
+        [("AAA", "BBB", 100.0), ("AAA", "BBB", 300.0), ("AAA", "BBB", None)], "departure_id string, arrival_id string, price_inr double"
+    )
+    big = ("IN", True, "large_airport")
+    airports = spark.createDataFrame(
+        [("AAA", "a", "IN-A", 0.0, 0.0, *big), ("AAA", "a", "IN-A", 0.0, 0.0, *big), ("BBB", "b", "IN-B", 0.0, 90.0, *big), ("CCC", "c", None, None, 1.0, *big)],
+        "iata_code string, name string, iso_region string, latitude double, longitude double, iso_country string, scheduled_service boolean, type string",
+    )
+    got = {(r.departure_id, r.arrival_id): r for r in S.route_map_fares(searches, offers, airports).collect()}
+    assert set(got) == {("AAA", "BBB"), ("BBB", "AAA"), ("AAA", "CCC")}
+    there, back, unknown = got["AAA", "BBB"], got["BBB", "AAA"], got["AAA", "CCC"]
+    # A quarter of a great circle.
+    assert abs(there.distance_km - 10007.543) < 0.001
+    assert (there.offers, there.min_price_inr, there.avg_price_inr) == (2, 100.0, 200.0)
+    assert abs(there.price_per_km - 200 / 10007.543) < 1e-6
+    assert (back.offers, back.avg_price_inr, back.price_per_km) == (0, None, None)
+    assert unknown.distance_km is None
+    assert S.route_map_fares(searches, offers, airports, regions=("IN-A", "IN-B")).count() == 2
