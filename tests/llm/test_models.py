@@ -50,6 +50,8 @@ def _check(spark, table, library, texts, max_words):
 def test_merging_pieces_like_the_library(spark, sf_dir):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     texts = ODD + [r.text for r in spark.read.parquet(f"{sf_dir}/documents.parquet").limit(50).collect()]
+    # Words just below and above the length up to which rare words are merged together.
+    texts += ["the" * 20 + x for x in ("", "a", "an", "ant", "ants", "é", "日本")]
     for max_words in (1_000_000, 0):
         _check(spark, read_pieces(path), sentencepiece.SentencePieceProcessor(model_file=path), texts, max_words)
 
