@@ -1,14 +1,19 @@
 """Replace personal data and secrets in texts by surrogates of the same kind.
 
 A surrogate is drawn from a keyed digest of the entity, so an entity has the same one wherever it
-occurs, and only the holder of the key can tell which. It keeps the form: digits stay digits, letters
-keep their case and script, card numbers keep their network and a valid check digit, and a person
-keeps title and gender. A check over all entities redraws a surrogate that another entity has or that
-is itself in the corpus.
+occurs, and only the holder of the key can tell which. It keeps the form: digits stay digits, Latin,
+Greek and Cyrillic letters keep their case and script, letters of other scripts become Latin ones, card
+numbers keep their network and a valid check digit, and a person keeps title and gender. A check over
+all entities redraws a surrogate that another entity has or that is itself in the corpus. Surrogates
+grow with the attempts, so that a form with few variants does not run out of them.
 """
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +34,9 @@ SYLLABLES = {
     "cyrillic": "ба бе бо ва ве во га го да де до ка ке ко ла ле ло ма ме мо на не но ра ре ро са се со та те то".split(),
 }
 
+#: The decimal digits of all scripts, each script's from 0 to 9.
+DIGITS = "".join(chr(c) for c in range(sys.maxunicode + 1) if unicodedata.category(chr(c)) == "Nd")
+
 _TITLE = rf"(?:{MALE_TITLES}|{FEMALE_TITLES})\.? "
 _SECRET = r"(?i:password|passwd|secret|token|api_?key)[ ]{0,2}[=:][ ]{0,2}[\"']?"
 #: What each kind of entity looks like. Every pattern starts at the start of a word, so none is tried twice on one.
@@ -43,7 +51,7 @@ PATTERNS = {
 }
 ANY_PATTERN = "(?U)" + "|".join(f"(?:{p})" for p in PATTERNS.values())
 #: Characters that mark a text worth searching; one without any of them has no entity.
-HINT = rf"[@\d]|A[KS]IA|{_SECRET}|{_TITLE}"
+HINT = rf"[@\p{{Nd}}]|A[KS]IA|{_SECRET}|{_TITLE}"
 
 
 def _kind(found: Column) -> Column:
@@ -54,10 +62,10 @@ def _kind(found: Column) -> Column:
 
 
 def _parts(kind: Column, found: Column) -> tuple[Column, Column]:
-    """The part of an entity that stays in front of it (a title, the name of a secret, a country code) and the rest."""
+    """The part of an entity that stays in front of it (a title, the name of a secret, a country code) and the rest, in ASCII digits."""
     front = F.when(kind == "person", F.regexp_extract(found, f"^{_TITLE}", 0)).when(kind == "secret", F.regexp_extract(found, f"^{_SECRET}", 0))
     front = F.coalesce(front.when(kind == "phone", F.regexp_extract(found, r"^\+\d{1,3}(?=[ .(-])", 0)).when(kind == "access key", F.substring(found, 1, 4)), F.lit(""))
-    return front, F.substring(found, F.length(front) + 1, F.length(found))
+    return front, F.translate(F.substring(found, F.length(front) + 1, F.length(found)), DIGITS, "0123456789" * (len(DIGITS) // 10))
 
 
 def _same(kind: Column, value: Column) -> Column:
@@ -72,7 +80,7 @@ def _draw(digest: Column, place: Column, choices: Column) -> Column:
 
 
 def _reshaped(value: Column, digest: Column) -> Column:
-    """Every letter and digit drawn anew, of the same case and script; other characters stay."""
+    """Every letter and digit drawn anew; other characters stay."""
     hexadecimal = value.rlike("^[0-9a-f]+$")
 
     def letters(first: str, last: str) -> Column:
@@ -86,6 +94,10 @@ def _reshaped(value: Column, digest: Column) -> Column:
             .when(character.between("A", "Z"), _draw(digest, place, letters("A", "Z")))
             .when(character.between("а", "я"), _draw(digest, place, letters("а", "я")))
             .when(character.between("А", "Я"), _draw(digest, place, letters("А", "Я")))
+            .when(character.between("α", "ω"), _draw(digest, place, letters("α", "ω")))
+            .when(character.between("Α", "Ω"), _draw(digest, place, letters("Α", "Ρ")))
+            .when(character.rlike(r"\p{Lu}"), _draw(digest, place, letters("A", "Z")))
+            .when(character.rlike(r"[\p{L}\p{M}\p{N}]"), _draw(digest, place, letters("a", "z")))
             .otherwise(character)
         )
 
@@ -104,25 +116,37 @@ def surrogate(kind: Column, found: Column, attempt: Column, key: str) -> Column:
     """The surrogate of an entity as it is written in a text; each attempt gives another one."""
     front, value = _parts(kind, found)
     digest = F.sha2(F.concat_ws("|", F.lit(key), kind, _same(kind, value), attempt.cast("string")), 256)
-    shaped = _reshaped(value, digest)
+    return F.concat(front, _once(F.struct(front.alias("front"), value.alias("value"), digest.alias("digest"), _reshaped(value, digest).alias("shaped")), lambda x: _made(kind, x, attempt, key)))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _made(kind: Column, x: Column, attempt: Column, key: str) -> Column:
+    """The part of a surrogate behind its front, from the entity's parts, digest and redrawn characters."""
+    front, value, digest, shaped = x["front"], x["value"], x["digest"], x["shaped"]
+    # A value without letters and digits is told apart by a number alone; others get one if their form seems used up.
+    size = F.when(shaped == value, attempt + 4).when(attempt > 1, attempt).otherwise(0)
+    number = F.substring(F.translate(digest, "abcdef", "012345"), F.lit(1), size)
 
     def person(gender: str, script: str) -> Column:
         # The family name depends on itself alone, so it is the same with and without a given name.
         family = F.sha2(F.concat_ws("|", F.lit(key), F.lower(F.element_at(F.split(value, " "), -1)), attempt.cast("string")), 256)
         syllables = F.array(*map(F.lit, SYLLABLES[script]))
-        name = F.initcap(F.concat(*(_draw(family, F.lit(k), syllables) for k in range(4))))
+        name = F.initcap(F.array_join(F.transform(F.sequence(F.lit(0), attempt + 3), lambda k: _draw(family, k, syllables)), ""))
         return F.when(value.contains(" "), F.concat(_draw(digest, F.lit(0), F.array(*map(F.lit, GIVEN_NAMES[gender, script]))), F.lit(" "), name)).otherwise(name)
 
     male, cyrillic = front.rlike(f"^(?:{MALE_TITLES})\\.? $"), value.rlike(r"\p{IsCyrillic}")
     octets = [F.pmod(F.conv(F.substring(digest, k, 4), 16, 10).cast("int"), F.lit(256)).cast("string") for k in (1, 5, 9)]
-    made = (
-        F.when(kind == "email", F.regexp_replace(shaped, r"\.[^.]*$", ".example"))
+    return (
+        F.when(kind == "email", F.concat(F.substring_index(shaped, "@", 1), number, F.regexp_replace(F.regexp_extract(shaped, "@.*", 0), r"\.[^.]*$", ".example")))
         .when(kind == "card", _checked(F.concat(F.substring(value, 1, 1), F.substring(shaped, F.lit(2), F.length(shaped)))))
-        .when(kind == "address", F.concat_ws(".", F.lit("10"), *octets))
+        .when(kind == "address", F.concat(F.concat_ws(".", F.lit("10"), *octets), F.when(attempt > 1, F.concat(F.lit("-"), number)).otherwise("")))
         .when(kind == "person", F.when(male & cyrillic, person("male", "cyrillic")).when(male, person("male", "latin")).when(cyrillic, person("female", "cyrillic")).otherwise(person("female", "latin")))
-        .otherwise(shaped)
+        .otherwise(F.concat(shaped, number))
     )
-    return F.concat(front, made)
 
 
 def check_surrogates(entities: DataFrame, key: str, store) -> DataFrame:

@@ -60,3 +60,12 @@ def test_surrogates_keep_kind_and_coreference(spark):
     assert got[0].split(", ")[1] == re.search(r"\S+@\S+(?=,)", got[1])[0].lower()
     digits = [int(d) for d in re.sub(r"\D", "", got[2].split('" ')[1])]
     assert len(digits) == 16 and sum(d if k % 2 else sum(divmod(2 * d, 10)) for k, d in enumerate(digits)) % 10 == 0
+
+
+def test_surrogates_of_values_without_variants(spark):
+    # Made-up credentials and numbers: blanks, other scripts, and more short addresses than a letter has variants.
+    hidden = ["________", "--------", "密码密码密码", "μυστικό", "пароль", "٥٥٥-١٢٣-٤٥٦٧"]
+    texts = [f"Password: {x}" for x in hidden[:-1]] + [f"call {hidden[-1]}"] + [f"{a}@{b}.org" for a in "abcdefghijklmnopqrstuvwxyz0123" for b in "abcdefghijklmnopqrstuvwxyz0123"]
+    got = [r.text for r in replace_private(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").orderBy("doc_id").collect()]
+    assert len(set(got)) == len(texts) and not set(got) & set(texts)
+    assert all(x not in y.split() for x, y in zip(hidden, got))
