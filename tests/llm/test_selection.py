@@ -69,3 +69,20 @@ def test_surrogates_of_values_without_variants(spark):
     got = [r.text for r in replace_private(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").orderBy("doc_id").collect()]
     assert len(set(got)) == len(texts) and not set(got) & set(texts)
     assert all(x not in y.split() for x, y in zip(hidden, got))
+
+
+def test_surrogates_of_later_mentions_and_other_forms(spark):
+    # Made-up people, numbers and credentials.
+    hidden = [
+        "DB_PASSWORD=hunter2hunter", '"password": "hunter2hunter"', "apiKeyProd: hunter2hunter", "call 555 123 4567 now", "3782 822463 10005", "378282246310005",
+        "SSN 078-05-1120", "account number: 1234567890", "DE89 3704 0044 0532 0130 00", "phone: 5551234567",
+    ]
+    texts = ["Mr John Smith called. Smith said SMITH's wife knows John, not Smithson.", "Smith and John are free here.", *hidden]
+    rows = replace_private(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").orderBy("doc_id").collect()
+    got = [r.text for r in rows]
+    first, last = re.match(r"Mr (\S+) (\w+) called", got[0]).groups()
+    assert got[0] == f"Mr {first} {last} called. {last} said {last.upper()}'s wife knows {first}, not Smithson."
+    assert got[1] == texts[1] and [r.n_replaced for r in rows] == [4, 0] + [1] * len(hidden)
+    assert not re.search("hunter2|123.?4567|822463|078-05|1234567890|3704 0044", " ".join(got[2:]))
+    assert got[2].startswith("DB_PASSWORD=") and got[3].startswith('"password": "')
+    assert got[6].replace(" ", "") == got[7] and re.sub(r"\D", "", got[5]) == re.sub(r"\D", "", got[11])
