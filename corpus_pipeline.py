@@ -6,7 +6,7 @@ the next one's documents. All but the last return the columns of ``docs``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelab.llm.identity import exact_duplicates
@@ -21,16 +21,25 @@ from farelab.sources.tables import read_table
 LEAST_QUALITY = 0.3
 
 
+def _key(docs: DataFrame) -> Column:
+    """What tells rows apart even if ids are missing or repeated: id and text. Rows without an id come last."""
+    return F.struct(docs["doc_id"].isNull().alias("unknown"), docs["doc_id"], F.sha2(F.coalesce(docs["text"], F.lit("")), 256).alias("text_sha256"))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(_key(docs).alias("doc_id"), "text")
+
+
 def _without(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Rows of ``docs`` that stay by ``doc_id`` and ``kept``; of repeated rows of an id of which some go, one stays."""
-    counts = verdicts.groupBy("doc_id").agg(F.count_if("kept").alias("stay"), F.count("*").alias("rows")).where("stay < rows")
-    counts = table_store(docs.sparkSession, "dropped")(counts.withColumnRenamed("doc_id", "dropped_id"))
-    match = docs["doc_id"].eqNullSafe(counts["dropped_id"])
-    left = docs.join(counts, match, "left_anti")
-    repeated = counts.where("stay > 0")
+    """Rows of ``docs`` that stay by ``doc_id``, here the key of a row, and ``kept``; of rows with the same key one stays."""
+    changed = verdicts.groupBy(F.col("doc_id").alias("key")).agg(F.max("kept").alias("kept"), F.count("*").alias("rows")).where("not kept or rows > 1")
+    changed = table_store(docs.sparkSession, "dropped")(changed)
+    left = docs.join(changed, _key(docs) == changed["key"], "left_anti")
+    repeated = changed.where("kept")
     if repeated.isEmpty():
         return left
-    return left.union(docs.join(repeated, docs["doc_id"].eqNullSafe(repeated["dropped_id"]), "left_semi").dropDuplicates(["doc_id"]))
+    again = docs.join(repeated, _key(docs) == repeated["key"], "left_semi")
+    return left.union(again.withColumn("key", _key(again)).dropDuplicates(["key"]).select(*docs.columns))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,13 +50,13 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each text."""
-    return _without(docs, exact_duplicates(docs))
+    return _without(docs, exact_duplicates(_keyed(docs)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
-    groups = near_duplicates(docs, shingle_words=3, max_bits=2)
-    return _without(docs, groups.select("doc_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+    groups = near_duplicates(_keyed(docs), shingle_words=3, max_bits=2)
+    return _without(docs, groups.select("doc_id", (F.col("doc_id") == F.col("component_id")).alias("kept")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
