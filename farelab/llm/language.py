@@ -22,10 +22,8 @@ from farelab.llm.buffers import spans, text_bytes
 ORDER = 4
 #: Most frequent n-grams of each language that the model keeps; others back off to shorter ones.
 MAX_NGRAMS = 100_000
-#: A text is accepted up to so many standard deviations above the mean cross-entropy of its language,
-#: which is measured on about so many texts.
+#: A text is accepted up to so many standard deviations above the mean cross-entropy of its language.
 REJECT_DEVIATIONS = 4.0
-CALIBRATION_TEXTS = 20_000
 SPAN_BYTES = 1 << 19
 UNKNOWN = "und"
 
@@ -170,8 +168,8 @@ def fit_languages(documents: DataFrame, order: int = ORDER, max_ngrams: int = MA
     """Train on all rows with ``text`` and ``lang``; None if there are none.
 
     N-grams are counted where the texts are read; the driver receives the most frequent
-    ``max_ngrams`` of each language. The rejection limits come from about ``CALIBRATION_TEXTS`` of the
-    same texts, drawn by a hash of the text.
+    ``max_ngrams`` of each language. The rejection limits come from all of the same texts; a language
+    whose texts do not differ, or that has only one, gets none.
     """
     known = documents.where("lang is not null and text is not null").select("lang", "text")
     counted = count_ngrams(known, order)
@@ -183,11 +181,10 @@ def fit_languages(documents: DataFrame, order: int = ORDER, max_ngrams: int = MA
     each = [rows[rows["lang"] == name].sort_values("gram") for name in languages]
     model = kneser_ney(languages, [(x["gram"].to_numpy(), x["n"].to_numpy()) for x in each], order)
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    share = min(1.0, CALIBRATION_TEXTS / known.count())
-    drawn = known.where(F.pmod(F.xxhash64(F.lit("draw"), "text"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    own = drawn.select("lang", language(F.col("text"), shared)["entropy"].alias("entropy"))
-    spread = {r["lang"]: r for r in own.groupBy("lang").agg(F.mean("entropy").alias("mean"), F.stddev_pop("entropy").alias("spread")).collect()}
-    model.limits = np.array([spread[x]["mean"] + REJECT_DEVIATIONS * spread[x]["spread"] if x in spread and spread[x]["mean"] is not None else np.inf for x in languages])
+    own = known.select("lang", language(F.col("text"), shared)["entropy"].alias("entropy"))
+    measured = own.groupBy("lang").agg(F.mean("entropy").alias("mean"), F.stddev("entropy").alias("spread")).where("spread > 0").collect()
+    limits = {r["lang"]: r["mean"] + REJECT_DEVIATIONS * r["spread"] for r in measured}
+    model.limits = np.array([limits.get(name, np.inf) for name in languages])
     return model
 
 

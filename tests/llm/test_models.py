@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2 as proto
 
-from farelab.llm.language import identify_languages
+from farelab.llm.language import REJECT_DEVIATIONS, fit_languages, identify_languages
 from farelab.llm.pieces import piece_table, read_pieces, tokenize
 from farelab.llm.quality import score_quality
 
@@ -41,6 +43,18 @@ def test_language_of_texts_without_letters(spark, odd_dir):
     assert [r.lang_pred == "und" for r in found.orderBy("doc_id").collect()] == [True, True, True, False, False]
 
 
+def test_language_limits_of_all_texts(spark):
+    """A rare language among many texts of another one, and one with a single text."""
+    random.seed(6)
+    texts = {"xx": ["".join(random.choices("abcd ", k=20)) for _ in range(40_000)], "yy": ["".join(random.choices("stuv ", k=20)) for _ in range(30)], "zz": ["klmnklmn"]}
+    rows = [(x, lang) for lang, each in texts.items() for x in each]
+    model = fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    for k, lang in enumerate(["xx", "yy"]):
+        entropy = model.entropies(pa.array(texts[lang])).min(1)
+        assert np.isclose(model.limits[k], entropy.mean() + REJECT_DEVIATIONS * entropy.std(ddof=1), rtol=1e-6)
+    assert model.limits[2] == np.inf
+
+
 def _check(spark, table, library, texts, max_words):
     got = tokenize(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), table, max_words).orderBy("doc_id").collect()
     assert all(r.restored for r in got)
