@@ -10,17 +10,20 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelab.llm.buffers import spans, text_bytes
+from farelab.llm.storage import table_store
 
 ORDER = 4
-#: Most frequent n-grams of each language that the model keeps; others back off to shorter ones.
+#: Most frequent n-grams of each length and language that the model keeps; others back off to shorter ones.
 MAX_NGRAMS = 100_000
 #: A text is accepted up to so many standard deviations above the mean cross-entropy of its language.
 REJECT_DEVIATIONS = 4.0
@@ -124,62 +127,71 @@ class LanguageModel:
         return out
 
 
-def kneser_ney(languages: list[str], counts: list[tuple[np.ndarray, np.ndarray]], order: int = ORDER) -> LanguageModel:
-    """Interpolated Kneser-Ney models from each language's n-grams of ``order`` bytes and their counts.
+def count_shorter(counted: DataFrame, order: int) -> DataFrame:
+    """N-grams of all lengths up to ``order``, from those of ``order`` bytes.
 
-    Shorter n-grams are counted by the number of different bytes seen before them. The discount of
-    each length is the usual estimate from the n-grams seen once and twice.
+    Shorter n-grams are counted by the number of different bytes seen before them. Adds ``length`` and
+    ``total``, the sum of ``n`` over all n-grams that differ in the last byte only.
+    """
+    store = table_store(counted.sparkSession, "ngrams")
+    levels = [store(counted)]
+    for length in range(order - 1, 0, -1):
+        gram = F.col("gram").bitwiseAND(F.lit((1 << 8 * length) - 1).cast("long"))
+        levels.append(store(levels[-1].groupBy("lang", gram.alias("gram")).agg(F.count("*").alias("n"))))
+    rows = reduce(DataFrame.union, (level.withColumn("length", F.lit(order - k)) for k, level in enumerate(levels)))
+    return store(rows.withColumn("total", F.sum("n").over(Window.partitionBy("length", "lang", F.shiftright("gram", 8)))))
+
+
+def kneser_ney(languages: list[str], levels: list[pd.DataFrame], discounts: np.ndarray) -> LanguageModel:
+    """Interpolated Kneser-Ney models from n-grams of each length, their counts and totals.
+
+    ``discounts`` has a row for each length and a column for each language. N-grams can be left out: a
+    context passes on to shorter n-grams all that those given here do not take of its total.
     """
     width = len(languages)
-    levels = [counts]
-    for _ in range(order - 1):
-        levels.append([np.unique(grams & ((1 << 8 * (order - len(levels))) - 1), return_counts=True) for grams, _ in levels[-1]])
-    levels.reverse()
-    tables: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-    for length, level in enumerate(levels, 1):
-        known = np.unique(np.concatenate([grams for grams, _ in level]))
-        seen = np.zeros((len(known), width))
-        for k, (grams, n) in enumerate(level):
-            seen[np.searchsorted(known, grams), k] = n
-        once, twice = (seen == 1).sum(0), (seen == 2).sum(0)
-        discount = np.clip(once / np.maximum(1, once + 2 * twice), 0.1, 0.9)
+    model = LanguageModel(languages, [], np.full(width, np.inf))
+    for length, (level, discount) in enumerate(zip(levels, discounts, strict=True), 1):
+        code = pd.Index(languages).get_indexer(level["lang"])
+        known, row = np.unique(level["gram"].to_numpy(), return_inverse=True)
+        share = np.zeros((len(known), width))
+        share[row, code] = (level["n"].to_numpy() - discount[code]) / level["total"].to_numpy()
         contexts, at = np.unique(known >> 8, return_inverse=True)
-        total, kinds = np.zeros((len(contexts), width)), np.zeros((len(contexts), width))
-        np.add.at(total, at, seen)
-        np.add.at(kinds, at, seen > 0)
-        left = np.where(total > 0, discount * kinds / np.maximum(total, 1), 1.0)
-        if tables:
-            shorter, log_p, _ = tables[-1]
-            lower = np.exp(log_p[np.searchsorted(shorter, known & ((1 << 8 * (length - 1)) - 1))])
-            passed_on = np.zeros_like(log_p)
-            inside = np.isin(contexts, shorter)
-            passed_on[np.searchsorted(shorter, contexts[inside])] = np.log(left[inside])
-            tables[-1] = (shorter, log_p.astype(np.float32), passed_on.astype(np.float32))
-        else:
+        left = np.ones((len(contexts), width))
+        np.subtract.at(left, at, share)
+        left = np.maximum(left, 1e-12)
+        if length == 1:
             lower = np.full((len(known), width), 1 / 256)
-        share = np.maximum(seen - discount, 0) / np.maximum(total, 1)[at] + left[at] * lower
-        tables.append((known, np.log(share), np.zeros((len(known), width), np.float32)))
-    known, log_p, left = tables[-1]
-    tables[-1] = (known, log_p.astype(np.float32), left)
-    return LanguageModel(languages, tables, np.full(width, np.inf))
+        else:
+            # A context must be in the table of its length to have a weight there, even if it was left out.
+            shorter = np.union1d(model.tables[-1][0], contexts)
+            passed_on = np.zeros((len(shorter), width))
+            passed_on[np.searchsorted(shorter, contexts)] = np.log(left)
+            model.tables[-1] = (shorter, model.log_probabilities(shorter, length - 1), passed_on)
+            lower = np.exp(model.log_probabilities(known & ((1 << 8 * (length - 1)) - 1), length - 1))
+        model.tables.append((known, np.log(share + left[at] * lower), np.zeros((len(known), width))))
+    model.tables = [(known, log_p.astype(np.float32), left.astype(np.float32)) for known, log_p, left in model.tables]
+    return model
 
 
 def fit_languages(documents: DataFrame, order: int = ORDER, max_ngrams: int = MAX_NGRAMS) -> LanguageModel | None:
     """Train on all rows with ``text`` and ``lang``; None if there are none.
 
-    N-grams are counted where the texts are read; the driver receives the most frequent
-    ``max_ngrams`` of each language. The rejection limits come from all of the same texts; a language
-    whose texts do not differ, or that has only one, gets none.
+    N-grams are counted where the texts are read, and discounts, the usual estimate from the n-grams
+    seen once and twice, come from all of them; the driver receives the most frequent ``max_ngrams`` of
+    each length and language. The rejection limits come from all of the same texts; a language whose
+    texts do not differ, or that has only one, gets none.
     """
     known = documents.where("lang is not null and text is not null").select("lang", "text")
-    counted = count_ngrams(known, order)
-    from_most = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    rows = counted.withColumn("place", from_most).where(F.col("place") <= max_ngrams).select("lang", "gram", "n").toPandas()
-    if rows.empty:
+    counted = count_shorter(count_ngrams(known, order), order)
+    seen = counted.groupBy("length", "lang").agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).toPandas()
+    if seen.empty:
         return None
-    languages = sorted(rows["lang"].unique())
-    each = [rows[rows["lang"] == name].sort_values("gram") for name in languages]
-    model = kneser_ney(languages, [(x["gram"].to_numpy(), x["n"].to_numpy()) for x in each], order)
+    seen["discount"] = (seen["once"] / np.maximum(1, seen["once"] + 2 * seen["twice"])).clip(0.1, 0.9)
+    discounts = seen.pivot(index="length", columns="lang", values="discount").sort_index().sort_index(axis=1)
+    languages = list(discounts.columns)
+    from_most = F.row_number().over(Window.partitionBy("length", "lang").orderBy(F.desc("n"), "gram"))
+    rows = counted.withColumn("place", from_most).where(F.col("place") <= max_ngrams).drop("place").toPandas()
+    model = kneser_ney(languages, [rows[rows["length"] == length] for length in discounts.index], discounts.to_numpy())
     shared = documents.sparkSession.sparkContext.broadcast(model)
     own = known.select("lang", language(F.col("text"), shared)["entropy"].alias("entropy"))
     measured = own.groupBy("lang").agg(F.mean("entropy").alias("mean"), F.stddev("entropy").alias("spread")).where("spread > 0").collect()

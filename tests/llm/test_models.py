@@ -55,6 +55,21 @@ def test_language_limits_of_all_texts(spark):
     assert model.limits[2] == np.inf
 
 
+def test_language_model_with_few_ngrams(spark, sf_dir):
+    """What is left out counts for discounts and shorter n-grams, and its share goes to these."""
+    documents = spark.read.parquet(f"{sf_dir}/documents.parquet").limit(200)
+    whole, cut = fit_languages(documents), fit_languages(documents, max_ngrams=300)
+    assert np.allclose(whole.tables[0][1], cut.tables[0][1])
+    following = np.arange(256)
+    for model in (whole, cut):
+        seen = np.isin(following, model.tables[0][0])
+        # What the shortest n-grams leave to bytes that no text has, relative to an even share.
+        unseen = (1 - np.exp(model.tables[0][1]).sum(0)) / (~seen).mean()
+        for context in (b" th", b"the", b"ing", b"qxz"):
+            shares = np.exp(model.log_probabilities((int.from_bytes(context, "big") << 8) + following, 4))
+            assert np.allclose(shares[seen].sum(0) + unseen * shares[~seen].sum(0), 1, atol=1e-4)
+
+
 def _check(spark, table, library, texts, max_words):
     got = tokenize(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), table, max_words).orderBy("doc_id").collect()
     assert all(r.restored for r in got)
