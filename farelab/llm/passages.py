@@ -1,11 +1,11 @@
 """Remove every passage that occurs more than once in a corpus, byte for byte.
 
 A passage is any string of ``length`` bytes; two equal strings that start anywhere, in one document or
-two, are both removed. Suffixes are sorted into buckets by their first bytes, and buckets are refined
-by the names of buckets further on (bucket-pointer refinement): the name of 2n bytes comes from the
-names of its two halves, so every step reuses the one before.
+two, are both removed. Strings are compared by names of 64 bits: the name of 2n bytes is a hash of the
+names of its two halves, so every step reuses the one before. Strings with the same name count as equal;
+their bytes are not compared, and two different ones share a name about once in 10^19 pairs.
 
-Not every suffix has to be compared. Of the ``GRAM`` -byte buckets that a passage runs through, the
+Not every passage has to be compared. Of the strings of ``GRAM`` bytes that a passage runs through, the
 one with the lowest name marks it, and equal passages have the same mark. Passages in a row with one
 mark form a stretch, and only stretches are dealt out first. A mark that occurs once ends there.
 Where whole stretches are equal, all their passages are repeated. Only the remaining stretches, at
