@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelab.llm.alignment import TokenizerPair, align_tokenizers, count_links
 from farelab.llm.hamming_search import nearest_vectors
 from farelab.llm.identity import exact_duplicates
 from farelab.llm.language import identify_languages
 from farelab.llm.mixing import MixtureTarget, mix_sources
 from farelab.llm.passages import remove_repeats
 from farelab.llm.pieces import PieceTable, read_pieces, tokenize
+from farelab.llm.product_search import largest_products
 from farelab.llm.quality import score_quality
 from farelab.llm.simhash import near_duplicates
 from farelab.llm.surrogates import replace_private
@@ -91,3 +93,22 @@ def piece_vocabulary(name: str = "piece_bpe_32k.model") -> PieceTable:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document, checked by decoding them."""
     return tokenize(read_table(spark, data_dir, "documents"), piece_vocabulary())
+
+
+def closest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty embeddings with the largest inner product with every twentieth embedding."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    found = largest_products(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+    return found.select(F.col("vec_id").alias("query_id"), "rank", F.col("neighbour_id").alias("vec_id"), "score")
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer split every document alike.
+
+    Their files are in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    folder = os.environ["TOKENIZER_DIR"]
+    pair = TokenizerPair.read(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    aligned = align_tokenizers(read_table(spark, data_dir, "documents"), pair)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
