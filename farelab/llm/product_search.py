@@ -97,7 +97,7 @@ class Band:
 
 def _normal(x: np.ndarray) -> np.ndarray:
     """Normal distribution function, within 2e-4."""
-    return 1 / (1 + np.exp(-1.5976 * x - 0.07056 * x**3))
+    return (1 + np.tanh(0.7988 * x + 0.03528 * x**3)) / 2
 
 
 def _products(near: pa.Table, asked: pa.Table, places: int, length: int) -> pa.Table:
