@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,9 +81,10 @@ def private_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with surrogates for personal data and secrets.
 
     The key is that of the environment variable SURROGATE_KEY, so that whoever has the texts alone
-    cannot recompute surrogates.
+    cannot recompute surrogates. Without it, a run draws its own, and surrogates differ between runs.
     """
-    return replace_private(read_table(spark, data_dir, "documents"), os.environ.get("SURROGATE_KEY", "surrogates"))
+    key = os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+    return replace_private(read_table(spark, data_dir, "documents"), key)
 
 
 def piece_vocabulary(name: str = "piece_bpe_32k.model") -> PieceTable:

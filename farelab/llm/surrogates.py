@@ -56,7 +56,7 @@ _LABEL = (
 )
 #: What each kind of entity looks like, apart from names.
 PATTERNS = {
-    "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "secret": rf"{_SECRET}[\w+/.~!@#$%^*=-]{{5,}}[\w+/~@#$%^*=-]",
     "access key": r"(?<!\w)A[KS]IA[A-Z0-9]{16}(?!\w)",
     "card": r"(?<![\w.])(?:\d{4}(?:[ -]?\d{4}){3}(?:[ -]?\d{3})?|3[47]\d\d[ -]?\d{6}[ -]?\d{5}|3[0689]\d\d[ -]?\d{6}[ -]?\d{4}|4\d{12})(?!\w)",
@@ -65,7 +65,7 @@ PATTERNS = {
     # Telephone, identity and account numbers.
     "number": r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[.-])\d{3,4}[ .-]?\d{4}(?!\w)|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\w)"
     r"|(?<!\w)(?:\+?\d{1,3}[ .-])?\d{3} \d{3}[ -]\d{4}(?!\w)|(?<!\w)0\d(?:[ .]\d\d){4}(?!\w)|(?<!\w)0\d{2,4}(?: \d{3,4} \d{3,4}|[ /-]\d{5,8})(?!\w)"
-    rf"|(?<!\w)\d{{3}}-\d\d-\d{{4}}(?!\w)|(?<!\w)(?=[A-Z]{{0,3}}\d)(?<={_LABEL})[A-Z]{{0,3}}\d(?:[ -]?\d){{5,}}+(?!\w)",
+    rf"|(?<!\w)\d{{3}}-\d\d-\d{{4}}(?!\w)|(?<!\w)(?=[A-Z]{{0,3}}\d)(?<={_LABEL})[A-Z]{{0,3}}\d(?:[ -]?\d){{5,33}}+(?!\w)",
 }
 #: Kinds whose spellings differ in separators only.
 NUMBERS = ("card", "number", "bank account")
@@ -158,7 +158,13 @@ def surrogate(kind: Column, found: Column, attempt: Column, key: str) -> Column:
     """The surrogate of an entity as it is written in a text; each attempt gives another one."""
     front, value = _parts(kind, found)
     digest = F.sha2(F.concat_ws("|", F.lit(key), kind, _same(kind, value), attempt.cast("string")), 256)
-    return F.concat(front, _once(F.struct(value.alias("value"), digest.alias("digest"), _reshaped(kind, value, digest).alias("shaped")), lambda x: _made(kind, x, attempt)))
+
+    def shaped(x: Column) -> Column:
+        # Every character needs the digest, which is worked out before.
+        return F.struct(x["value"].alias("value"), x["digest"].alias("digest"), _reshaped(kind, x["value"], x["digest"]).alias("shaped"))
+
+    parts = _once(F.struct(value.alias("value"), digest.alias("digest")), shaped)
+    return F.concat(front, _once(parts, lambda x: _made(kind, x, attempt)))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -234,7 +240,10 @@ def replace_private(documents: DataFrame, key: str) -> DataFrame:
     cut = store(cut.withColumn("same", _same(F.col("kind"), _parts(F.col("kind"), F.col("found"))[1])))
     entities = store(cut.where("kind is not null").groupBy("kind", "same").agg(F.min("found").alias("found")))
     again = check_surrogates(entities, key, store)
-    made = cut.join(again, ["kind", "same"], "left").withColumn("made", surrogate(F.col("kind"), F.col("found"), F.coalesce("attempt", F.lit(0)), key))
+    replaced = surrogate(F.col("kind"), F.col("found"), F.coalesce("attempt", F.lit(0)), key)
+    made = cut.where("kind is not null").join(again, ["kind", "same"], "left").withColumn("made", replaced).drop("attempt")
+    # The end of a text has no entity and needs no partner.
+    made = made.unionByName(cut.where("kind is null"), allowMissingColumns=True)
     parts = F.array_sort(F.collect_list(F.struct("at", F.concat("before", F.coalesce("made", "found", F.lit(""))).alias("part"))))
     joined = made.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.array_join(F.transform(parts, lambda x: x["part"]), "").alias("text"), F.count_if(F.col("made").isNotNull() & ~F.col("goes_on")).alias("n_replaced"))
     return rows.where("not private").select("doc_id", "text", F.lit(0).cast("long").alias("n_replaced")).union(joined.select("doc_id", "text", "n_replaced"))
