@@ -39,7 +39,7 @@ def _without(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     if repeated.isEmpty():
         return left
     again = docs.join(repeated, _key(docs) == repeated["key"], "left_semi")
-    return left.union(again.withColumn("key", _key(again)).dropDuplicates(["key"]).select(*docs.columns))
+    return left.union(again.select(F.struct("*").alias("row"), _key(again).alias("key")).dropDuplicates(["key"]).select("row.*"))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,8 +61,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents of small sources, and put all in the order in which they are to be read."""
-    counted = table_store(spark, "counted")(docs.select("doc_id", "source", count_tokens(F.col("text")).alias("tokens")))
-    mixed = deal_documents(docs, plan_mixture(counted, MIXTURE))
+    # Rows without an id are told apart by their texts, which all differ after deduplication.
+    mark = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
+    counted = table_store(spark, "counted")(docs.select("doc_id", mark.alias("mark"), "source", count_tokens(F.col("text")).alias("tokens")))
+    mixed = deal_documents(docs, plan_mixture(counted, MIXTURE), mark)
     return mixed.repartitionByRange("mixed.block", "mixed.turn").sortWithinPartitions("mixed.block", "mixed.turn").drop("mixed")
 
 

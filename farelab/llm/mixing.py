@@ -74,13 +74,15 @@ def fit_exponent(totals: DataFrame, target: MixtureTarget) -> tuple[float, float
     return high, total
 
 
-def _order(epoch: Column, doc_id: Column) -> Column:
+def _order(epoch: Column, doc_id: Column, mark: Column) -> Column:
     """Place of a document in a pass over its source: a number from 0 to 2^63."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit("order"), epoch, doc_id), 1)
+    return F.shiftrightunsigned(F.xxhash64(F.lit("order"), epoch, doc_id, mark), 1)
 
 
 def plan_mixture(documents: DataFrame, target: MixtureTarget, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
-    """How often each source is read, from ``doc_id``, ``source`` and ``tokens``.
+    """How often each source is read, from ``doc_id``, ``mark``, ``source`` and ``tokens``.
+
+    The long ``mark`` tells rows without an id apart; it is null for the others.
 
     Returns a row per source: ``source``, ``documents``, ``tokens``, ``weight``, ``quota`` (tokens it
     gives), ``epochs`` (whole passes), ``cut`` (the first document that the last, partial pass leaves
@@ -103,8 +105,8 @@ def plan_mixture(documents: DataFrame, target: MixtureTarget, block_tokens: int
     # The partial pass: find the piece of the order in which the budget ends, then the document in it.
     pieces = F.ceil(F.col("tokens_all") / block_tokens)
     partial = plan.where("rest > 0").select(F.struct("source").alias("key"), F.col("tokens").alias("tokens_all"), "epochs", "rest")
-    ordered = documents.select(F.struct("source").alias("key"), "doc_id", "tokens").join(partial, "key").withColumn(
-        "place", F.struct(_order(F.col("epochs"), F.col("doc_id")).alias("order"), "doc_id")
+    ordered = documents.select(F.struct("source").alias("key"), "doc_id", "mark", "tokens").join(partial, "key").withColumn(
+        "place", F.struct(_order(F.col("epochs"), F.col("doc_id"), F.col("mark")).alias("order"), "doc_id", "mark")
     ).withColumn("piece", F.floor(F.col("place.order") / F.lit(2.0**63) * pieces))
     sums = ordered.groupBy("key", "piece").agg(F.sum("tokens").alias("piece_tokens"), F.first("rest").alias("rest"))
     running = sums.withColumn("upto", F.sum("piece_tokens").over(Window.partitionBy("key").orderBy("piece")))
@@ -115,25 +117,25 @@ def plan_mixture(documents: DataFrame, target: MixtureTarget, block_tokens: int
     return store(plan.withColumn("key", F.struct("source")).join(cuts, "key", "left").select("source", "documents", "tokens", "weight", "quota", "epochs", "cut", blocks.alias("blocks")))
 
 
-def deal_documents(documents: DataFrame, plan: DataFrame) -> DataFrame:
-    """Repeat or leave out the rows of ``documents`` as planned.
+def deal_documents(documents: DataFrame, plan: DataFrame, mark: Column) -> DataFrame:
+    """Repeat or leave out the rows of ``documents`` as planned; ``mark`` is that of the plan.
 
     Keeps all columns and adds the struct ``mixed``: ``epoch`` (pass over the source, from 0), ``block``
     of the mixture, and ``turn``, by which the rows of a block are ordered. A column of the name
     ``mixed`` is replaced.
     """
     columns = [name for name in documents.columns if name != "mixed"]
-    rows = documents.select(F.struct(*(F.col(f"`{name}`") for name in columns)).alias("row"), F.struct("source").alias("key"))
+    rows = documents.select(F.struct(*(F.col(f"`{name}`") for name in columns)).alias("row"), mark.alias("mark"), F.struct("source").alias("key"))
     joined = rows.join(plan.select(F.struct("source").alias("key"), F.struct("epochs", "cut", "quota", "tokens", "blocks").alias("plan")), "key")
     doc_id = F.col("row.doc_id")
-    order = _order(F.col("plan.epochs"), doc_id)
-    once_more = F.coalesce(F.struct(order.alias("order"), doc_id.alias("doc_id")) < F.col("plan.cut"), F.lit(False))
+    order = _order(F.col("plan.epochs"), doc_id, F.col("mark"))
+    once_more = F.coalesce(F.struct(order.alias("order"), doc_id.alias("doc_id"), "mark") < F.col("plan.cut"), F.lit(False))
     copies = F.col("plan.epochs") + once_more.cast("long")
     dealt = joined.withColumn("epoch", F.explode(F.when(copies > 0, F.sequence(F.lit(0).cast("long"), copies - 1))))
     passes = F.greatest(F.col("plan.quota") / F.greatest("plan.tokens", F.lit(1)), F.lit(1e-9))
-    reached = (F.col("epoch") + _order(F.col("epoch"), doc_id) / F.lit(2.0**63)) / passes
+    reached = (F.col("epoch") + _order(F.col("epoch"), doc_id, F.col("mark")) / F.lit(2.0**63)) / passes
     block = F.least(F.floor(reached * F.col("plan.blocks")), F.col("plan.blocks") - 1)
-    turn = F.xxhash64(F.lit("turn"), "epoch", doc_id)
+    turn = F.xxhash64(F.lit("turn"), "epoch", doc_id, "mark")
     return dealt.select("row.*", F.struct("epoch", block.alias("block"), turn.alias("turn")).alias("mixed"))
 
 
@@ -145,5 +147,6 @@ def mix_sources(documents: DataFrame, target: MixtureTarget, block_tokens: int =
     empty texts have no tokens, and a source without tokens is read once.
     """
     store = table_store(documents.sparkSession, "mixture")
-    counted = store(documents.select("doc_id", "source", count_tokens(F.col("text")).alias("tokens")))
-    return deal_documents(counted, plan_mixture(counted, target, block_tokens)).select("doc_id", "source", "tokens", "mixed.*")
+    mark = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()).alias("mark")
+    counted = store(documents.select("doc_id", mark, "source", count_tokens(F.col("text")).alias("tokens")))
+    return deal_documents(counted, plan_mixture(counted, target, block_tokens), F.col("mark")).select("doc_id", "source", "tokens", "mixed.*")
