@@ -114,10 +114,12 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def rule_keys(host: Column, path: Column, path_lengths: list[int]) -> Column:
+def rule_keys(host: Column, path: Column, host_labels: list[int], path_lengths: list[int]) -> Column:
     """Every rule that could fit a URL, longest first, as an array of host and start of path joined."""
     labels = F.split(host, r"\.")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
+    # Only ends of the host with as many labels as some rule has, so that a long host costs no more.
+    depths = F.filter(F.array(*(F.lit(n) for n in host_labels)), lambda n: n <= F.size(labels))
+    hosts = F.transform(depths, lambda n: F.array_join(F.slice(labels, -n, n), "."))
     fitting = F.filter(F.array(*(F.lit(n) for n in path_lengths)), lambda n: n <= F.length(path))
     keys = F.flatten(F.transform(hosts, lambda h: F.transform(fitting, lambda n: F.concat(h, F.substring(path, F.lit(1), n)))))
     ranked = F.transform(keys, lambda key: F.struct((-F.length(key)).alias("rank"), key.alias("key")))
@@ -136,14 +138,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     store = table_store(pages.sparkSession, "url-rules")
     listed = (
         rules.where("host is not null and path is not null and verdict in ('allow', 'block')")
-        .groupBy(F.concat("host", "path").alias("key"), F.length("path").alias("length"))
+        .groupBy(F.concat("host", "path").alias("key"), F.length("path").alias("length"), F.size(F.split("host", r"\.")).alias("labels"))
         .agg(F.max(F.col("verdict") == "block").alias("blocked"))
     )
-    lengths = sorted(r["length"] for r in listed.select("length").distinct().collect())
+    shapes = listed.select("labels", "length").distinct().collect()
+    depths, lengths = (sorted({r[name] for r in shapes}) for name in ("labels", "length"))
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     if not lengths:
         return parts.select("*", F.lit(None).cast("string").alias("rule"), F.lit("allow").alias("verdict"))
-    keyed = parts.withColumn("keys", rule_keys(F.col("host"), F.col("path"), lengths))
+    keyed = parts.withColumn("keys", rule_keys(F.col("host"), F.col("path"), depths, lengths))
     hashed = (F.xxhash64("key").alias("a"), F.xxhash64(F.lit("second"), "key").alias("b"))
     known = keyed.select(F.explode("keys").alias("key")).distinct().join(listed.select("key", "blocked"), "key", "left")
     universe = store(known.select(*hashed, F.col("blocked").isNotNull().alias("listed"), F.coalesce("blocked", F.lit(False)).alias("blocked")))
