@@ -23,8 +23,8 @@ from farelab.llm.buffers import spans, text_bytes
 from farelab.llm.storage import table_store
 
 ORDER = 4
-#: Most frequent n-grams of each length and language that the model keeps; others back off to shorter ones.
-MAX_NGRAMS = 100_000
+#: N-grams with at least this share of their length and language stay in the model; others back off to shorter ones.
+LEAST_SHARE = 1e-5
 #: A text is accepted up to so many standard deviations above the mean cross-entropy of its language.
 REJECT_DEVIATIONS = 4.0
 SPAN_BYTES = 1 << 19
@@ -173,24 +173,24 @@ def kneser_ney(languages: list[str], levels: list[pd.DataFrame], discounts: np.n
     return model
 
 
-def fit_languages(documents: DataFrame, order: int = ORDER, max_ngrams: int = MAX_NGRAMS) -> LanguageModel | None:
+def fit_languages(documents: DataFrame, order: int = ORDER, least_share: float = LEAST_SHARE) -> LanguageModel | None:
     """Train on all rows with ``text`` and ``lang``; None if there are none.
 
     N-grams are counted where the texts are read, and discounts, the usual estimate from the n-grams
-    seen once and twice, come from all of them; the driver receives the most frequent ``max_ngrams`` of
-    each length and language. The rejection limits come from all of the same texts; a language whose
+    seen once and twice, come from all of them; the driver receives those that make up at least
+    ``least_share`` of their length and language, which are no more than 1 / ``least_share`` of each, and all single bytes. The rejection limits come from all of the same texts; a language whose
     texts do not differ, or that has only one, gets none.
     """
     known = documents.where("lang is not null and text is not null").select("lang", "text")
     counted = count_shorter(count_ngrams(known, order), order)
-    seen = counted.groupBy("length", "lang").agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).toPandas()
+    sums = counted.groupBy("length", "lang").agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice"), F.sum("n").alias("all"))
+    seen = sums.toPandas()
     if seen.empty:
         return None
     seen["discount"] = (seen["once"] / np.maximum(1, seen["once"] + 2 * seen["twice"])).clip(0.1, 0.9)
     discounts = seen.pivot(index="length", columns="lang", values="discount").sort_index().sort_index(axis=1)
     languages = list(discounts.columns)
-    from_most = F.row_number().over(Window.partitionBy("length", "lang").orderBy(F.desc("n"), "gram"))
-    rows = counted.withColumn("place", from_most).where(F.col("place") <= max_ngrams).drop("place").toPandas()
+    rows = counted.join(sums.select("length", "lang", "all"), ["length", "lang"]).where((F.col("length") == 1) | (F.col("n") >= least_share * F.col("all"))).drop("all").toPandas()
     model = kneser_ney(languages, [rows[rows["length"] == length] for length in discounts.index], discounts.to_numpy())
     shared = documents.sparkSession.sparkContext.broadcast(model)
     own = known.select("lang", language(F.col("text"), shared)["entropy"].alias("entropy"))

@@ -58,7 +58,7 @@ def test_language_limits_of_all_texts(spark):
 def test_language_model_with_few_ngrams(spark, sf_dir):
     """What is left out counts for discounts and shorter n-grams, and its share goes to these."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").limit(200)
-    whole, cut = fit_languages(documents), fit_languages(documents, max_ngrams=300)
+    whole, cut = fit_languages(documents), fit_languages(documents, least_share=2e-3)
     assert np.allclose(whole.tables[0][1], cut.tables[0][1])
     following = np.arange(256)
     for model in (whole, cut):
