@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from random import Random
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from farelab.llm import identity
@@ -65,3 +67,24 @@ def test_near_duplicates(documents, node_rows):
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert identity.exact_duplicates(empty).isEmpty() and remove_repeats(empty).isEmpty() and near_duplicates(empty).isEmpty()
+
+
+def _fingerprint(text: str | None) -> int:
+    """The fingerprint by its definition, one shingle and bit after another."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
+    shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+    hashes = [xxhash.xxh64_intdigest(s.encode(), seed=42) for s in shingles]
+    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
+def test_fingerprints_and_groups_follow_their_definition(spark):
+    random, words = Random(8), [f"w{k}" for k in range(40)]
+    texts = [None, "", "One", "one", "one TWO", "É é\tx", "É é x"] + [" ".join(random.choices(words, k=60)) for _ in range(30)]
+    texts += [t.rsplit(" ", k)[0] + " end" * k for t in texts[7:27] for k in (0, 1)]
+    got = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shingle_words=3, max_bits=2).orderBy("doc_id").collect()
+    want = [_fingerprint(t) for t in texts]
+    assert [int(r.fingerprint, 16) for r in got] == want
+    group = list(range(len(texts)))
+    for _ in group:
+        group = [min(g for g, y in zip(group, want, strict=True) if (x ^ y).bit_count() <= 2) for x in want]
+    assert [r.component_id for r in got] == group

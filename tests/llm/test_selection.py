@@ -86,3 +86,27 @@ def test_surrogates_of_later_mentions_and_other_forms(spark):
     assert not re.search("hunter2|123.?4567|822463|078-05|1234567890|3704 0044", " ".join(got[2:]))
     assert got[2].startswith("DB_PASSWORD=") and got[3].startswith('"password": "')
     assert got[6].replace(" ", "") == got[7] and re.sub(r"\D", "", got[5]) == re.sub(r"\D", "", got[11])
+
+
+def test_long_hosts_and_all_rules_match_a_plain_search(spark):
+    hosts = ["example.com", "a.b.www.example.com", "net", "x.net", "com", "xcom", ".".join(["a"] * 30000) + ".example.com"]
+    pages = [(i, f"http://{host}{path}") for i, (host, path) in enumerate((h, p) for h in hosts for p in ["", "/", "/en/a", "/es/", "/e"])]
+    got = judge_urls(spark.createDataFrame(pages, "page_id long, url string"), spark.createDataFrame(RULES, "host string, path string, verdict string"))
+    for row in got.collect():
+        fits = [(len(h + p), h + p, v) for h, p, v in RULES if ("." + row.host).endswith("." + h) and row.path.startswith(p)]
+        assert (row.rule, row.verdict) == (max(fits)[1:] if fits else (None, "allow"))
+
+
+def test_rows_without_ids_fill_their_quota(spark):
+    rows = [(None, "a b c", "unknown")] * 1000 + [(k, "a b c", "known") for k in range(1000)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), MixtureTarget(budget_tokens=3000), block_tokens=500)
+    tokens = mixed.groupBy("source").sum("tokens").toPandas().set_index("source").iloc[:, 0]
+    assert all(1490 <= tokens[name] <= 1500 for name in ("known", "unknown"))
+
+
+def test_long_private_texts_end(spark):
+    # Made-up addresses, names and numbers, repeated until they are far longer than real ones.
+    parts = ["a@b" + ".c" * 20_000, "Mr " + "Ab " * 10_000, "Mr A" + "-Bcd" * 10_000, "token=" + "x9" * 20_000, "account 1" + " 2" * 20_000, "AB12" + " 3456" * 10_000, "1.2." * 10_000, "+1" + " 23" * 10_000]
+    documents = spark.createDataFrame(list(enumerate(parts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in replace_private(documents, "key").collect()}
+    assert len(got) == len(parts) and got[0].n_replaced == 1 and "a@b" not in got[0].text
