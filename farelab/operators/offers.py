@@ -216,8 +216,8 @@ def search_calendar(searches: DataFrame, holidays: DataFrame) -> DataFrame:
     ).drop("_holiday")
 
 
-def flatten_offers(files: DataFrame, routes: DataFrame, holidays: DataFrame) -> DataFrame:
-    """The 31-column offers table, plus ``scrape_date`` for partitioning.
+def flatten_offers(files: DataFrame, routes: DataFrame, holidays: DataFrame, keep: tuple[str, ...] = ("scrape_date",)) -> DataFrame:
+    """The 31-column offers table, plus the offer columns in ``keep``; ``scrape_date`` is for partitioning.
 
     Cities come from the configured routes by airport pair (NULL for a
     search outside them). The change columns are filled by the price-change
@@ -244,7 +244,7 @@ def flatten_offers(files: DataFrame, routes: DataFrame, holidays: DataFrame) ->
             "surge_flag": F.lit(False),
         }
     )
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in OFFER_SCHEMA.fields], "scrape_date")
+    return out.select(*[F.col(f.name).cast(f.dataType) for f in OFFER_SCHEMA.fields], *keep)
 
 
 def _stops_word(stops: Column) -> Column:
