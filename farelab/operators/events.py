@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farelab.functions.calendar import iso_date
-from farelab.functions.json import is_object
+from farelab.functions.json import is_complete, json_number, json_text, object_items
 from farelab.functions.prices import is_positive_finite
 from farelab.operators.shaping import evaluate_once
 from farelab.functions.text import capitalize_words, clean_text, join_route, standard_city
@@ -40,9 +40,11 @@ def bronze_events(messages: DataFrame, ingested_at: Column | None = None) -> Dat
         F.col("value").cast("string").alias("payload"),
         F.col("timestamp").alias("kafka_timestamp"),
     )
-    parsed = evaluate_once(decoded, "e", F.when(is_object(F.col("payload")), F.from_json(F.col("payload"), _EVENT_TEXT_TIME_SCHEMA)))
-    fields = {c: F.col(f"e.{c}") for c in EVENT_COLUMNS}
-    fields["event_time"] = instant_with_offset(F.col("e.event_time"))
+    parsed = evaluate_once(decoded, "e", object_items(F.col("payload"), EVENT_COLUMNS))
+    whole, event = is_complete(F.col("e"), F.col("payload")), F.get("e", F.lit(0))
+    numbers = [f.name for f in EVENT_SCHEMA.fields if isinstance(f.dataType, T.DoubleType)]
+    fields = {c: F.when(whole, json_number(event[c]) if c in numbers else json_text(event[c])) for c in EVENT_COLUMNS}
+    fields["event_time"] = instant_with_offset(fields["event_time"])
     return parsed.select(
         "kafka_key",
         "payload",
@@ -52,12 +54,6 @@ def bronze_events(messages: DataFrame, ingested_at: Column | None = None) -> Dat
     )
 
 
-# The event schema with event_time read as text, so its offset can be checked.
-_EVENT_TEXT_TIME_SCHEMA = T.StructType(
-    [T.StructField(f.name, T.StringType() if f.name == "event_time" else f.dataType) for f in EVENT_SCHEMA.fields]
-)
-
-
 def instant_with_offset(text: Column) -> Column:
     """An ISO-8601 instant that ends in 'Z' or an offset such as '+05:30';
     a time without an offset, or anything unparsable, is NULL. The result

@@ -11,7 +11,7 @@ in the concatenated lists before itineraries without legs are dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelab.functions.calendar import hour_slot, is_weekend, iso_date, utc_date, weekday_name
@@ -247,7 +247,8 @@ def flatten_offers(files: DataFrame, routes: DataFrame, holidays: DataFrame, kee
     return out.select(*[F.col(f.name).cast(f.dataType) for f in OFFER_SCHEMA.fields], *keep)
 
 
-def _stops_word(stops: Column) -> Column:
+def stops_word(stops: Column) -> Column:
+    """A number of stops as fare events name it; null for null and negative numbers."""
     return F.when(stops == 0, F.lit("zero")).when(stops == 1, F.lit("one")).when(stops >= 2, F.lit("two_or_more"))
 
 
@@ -271,7 +272,7 @@ def offers_to_events(offer_df: DataFrame, city_aliases: DataFrame) -> DataFrame:
         hour_slot(F.col("departure_hour")).alias("departure_time"),
         hour_slot(F.col("arrival_hour")).alias("arrival_time"),
         (F.col("duration_minutes") / F.lit(60.0)).alias("duration"),
-        _stops_word(F.col("stops")).alias("total_stops"),
+        stops_word(F.col("stops")).alias("total_stops"),
         join_route(F.col("_src"), F.col("_dst")).alias("route"),
         F.date_format(F.col("travel_date"), "yyyy-MM-dd").alias("date"),
         F.col("price").cast("double").alias("price"),
@@ -373,3 +374,24 @@ def price_level_check(files: DataFrame) -> DataFrame:
         F.count_if(best > high).alias("above_typical"),
         F.count_if(F.col("lowest_price") == best).alias("lowest_matches"),
     )
+
+
+# <scrape date>/<SRC>_<DST>/<travel date>_<stamp>_<search id>.json
+_ARCHIVE_PATH = r"^\d{4}-\d\d-\d\d/([^/_]+)_([^/_]+)/(\d{4}-\d\d-\d\d)_(\d{8}T\d{6}Z)_[^/]+\.json$"
+
+
+def failed_searches(files: DataFrame) -> DataFrame:
+    """Routes and travel dates whose latest response is unusable, from the archive's file names.
+
+    ``failed_searches`` counts the unusable responses since the last usable one. A date is served if any
+    response of its latest stamp is usable. Files with other names are left out.
+    """
+    part = [F.regexp_extract("path", _ARCHIVE_PATH, k) for k in range(1, 5)]
+    named = parse_searches(files).where(F.col("path").rlike(_ARCHIVE_PATH)).select(
+        part[0].alias("departure_id"), part[1].alias("arrival_id"), iso_date(part[2]).alias("outbound_date"), part[3].alias("stamp"), (F.col("status") == "ok").alias("usable")
+    ).where("outbound_date is not null")
+    route = ("departure_id", "arrival_id", "outbound_date")
+    # Stamps sort as text.
+    last = F.coalesce(F.max(F.when(F.col("usable"), F.col("stamp"))).over(Window.partitionBy(*route)), F.lit(""))
+    since = named.withColumn("last_usable", last).where(F.col("stamp") > F.col("last_usable"))
+    return since.groupBy(*route).agg(F.count("*").alias("failed_searches"))

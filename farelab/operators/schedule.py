@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -233,3 +235,17 @@ def route_map_fares(searches: DataFrame, rupee_offers: DataFrame, airports: Data
         F.coalesce("offers", F.lit(0)).alias("offers"), "min_price_inr", "avg_price_inr",
         F.when(km > 0, F.col("avg_price_inr") / km).alias("price_per_km"),
     )
+
+
+def dated_flights(schedule: DataFrame, run_date: dt.date, days: int) -> DataFrame:
+    """Scheduled flights on each of the ``days`` dates after ``run_date``.
+
+    A flight is known by airline, number, cities and departure hour, and listings that lack one of them
+    are left out. It flies on the weekdays (1 = Sunday) of all its listings.
+    """
+    flight = ("airline", "flight_number", "source_city", "destination_city", "departure_hour")
+    cities = {c: schedule_city(F.col(c)) for c in ("source_city", "destination_city")}
+    listed = schedule.withColumns(cities).na.drop(subset=list(flight)).select(*flight, F.explode("days_of_week").alias("weekday")).distinct()
+    dates = F.transform(F.sequence(F.lit(1), F.lit(days)), lambda k: F.date_add(F.lit(run_date), k))
+    flown = F.filter(dates, lambda date: F.dayofweek(date) == F.col("weekday"))
+    return listed.select(*flight, F.explode(flown).alias("travel_date"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 from dataclasses import dataclass
 
@@ -9,7 +10,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelab.functions.calendar import hour_slot
 from farelab.operators import model as ML
+from farelab.operators.schedule import dated_flights
 from farelab.plans import common as C
 from farelab.sources import sinks
 from farelab.sources.schemas import FEATURE_SCHEMA
@@ -181,3 +184,29 @@ def model_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         F.lit("psi").alias("metric"), F.col("feature").alias("name"), F.col("psi").alias("value")
     )
     return psi.unionByName(base_err).unionByName(cur_err)
+
+
+def fare_forecast_job(
+    spark: SparkSession, data_dir: str, run_date: dt.date = dt.date(2026, 6, 1), days: int = 7, out_dir: str | None = None
+) -> DataFrame:
+    """Predict the fare of every scheduled flight on the ``days`` after ``run_date`` with the saved fare model.
+
+    A flight takes as long as direct events between its cities do on average; without any it is left out.
+    """
+    cities = ("source_city", "destination_city")
+    times = C.silver(spark, data_dir).where("total_stops = 'zero'").groupBy(*cities).agg(F.avg("duration").alias("duration"))
+    flights = dated_flights(C.table(spark, data_dir, "flight_schedule"), run_date, days).join(times, list(cities))
+    features = flights.withColumns(
+        {
+            "departure_time": hour_slot(F.col("departure_hour")),
+            "total_stops": F.lit("zero"),
+            "days_to_departure": F.datediff("travel_date", F.lit(run_date)),
+            "travel_month": F.month("travel_date"),
+            "travel_day_of_week": F.dayofweek("travel_date"),
+        }
+    )
+    path = f"{out_dir or run_dir(spark, 'forecast')}/fares"
+    ML.predict(PipelineModel.load(current_fare_model(spark, data_dir)), features).select(
+        "airline", "flight_number", *cities, "departure_hour", "travel_date", "departure_time", "duration", "days_to_departure", "predicted_price"
+    ).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

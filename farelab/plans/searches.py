@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from farelab.operators import offers as O
 from farelab.operators import pricing as P
+from farelab.operators.unified import unify_fares
 from farelab.plans import common as C
 from farelab.sources import sinks
 from farelab.sources.schemas import OFFER_SCHEMA
@@ -24,6 +25,16 @@ SEARCH_OPTIONS = {
     "travel_class": 1,
     "adults": 1,
 }
+# Options that a request has only if they are set.
+EXTRA_OPTIONS = {"deep_search": False, "no_cache": False}
+
+
+def _with_options(requests: DataFrame, options: dict, defaults: dict) -> DataFrame:
+    """Add a column for each search option: that in ``options``, else the default."""
+    unknown = options.keys() - (SEARCH_OPTIONS | EXTRA_OPTIONS).keys()
+    if unknown:
+        raise ValueError(f"no such search option: {sorted(unknown)}")
+    return requests.select("*", *(F.lit(value).alias(name) for name, value in (defaults | options).items()))
 
 
 def read_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +66,9 @@ def search_plan(
 
     Each route row is expanded over ``days_count`` consecutive dates from
     ``run_date + days_ahead``; no join is needed. ``options`` replace the
-    usual search options of the same names, such as ``currency`` or ``adults``.
+    usual search options of the same names, such as ``currency`` or ``adults``; ``deep_search`` and
+    ``no_cache`` add a column of their own.
     """
-    unknown = options.keys() - SEARCH_OPTIONS.keys()
-    if unknown:
-        raise ValueError(f"no such search option: {sorted(unknown)}")
-    options = {**SEARCH_OPTIONS, **options}
     routes = C.routes(spark, data_dir)
     offsets = (
         F.sequence(F.lit(0), F.lit(days_count - 1)) if days_count > 0 else F.array().cast("array<int>")
@@ -71,18 +79,23 @@ def search_plan(
         F.col("destination_airport").alias("arrival_id"),
         F.explode(offsets).alias("_offset"),
     )
-    return plan.select(
+    requests = plan.select(
         F.concat_ws("_", "departure_id", "arrival_id").alias("route_code"),
         "departure_id",
         "arrival_id",
         F.date_add(first, F.col("_offset")).alias("outbound_date"),
-        F.lit(options["trip_type"]).alias("trip_type"),
-        F.lit(options["currency"]).alias("currency"),
-        F.lit(options["country"]).alias("country"),
-        F.lit(options["language"]).alias("language"),
-        F.lit(options["travel_class"]).cast("int").alias("travel_class"),
-        F.lit(options["adults"]).cast("int").alias("adults"),
     )
+    return _with_options(requests, options, SEARCH_OPTIONS)
+
+
+def search_retry_plan(spark: SparkSession, data_dir: str, **options: str | int | bool) -> DataFrame:
+    """A new search request for every route and travel date whose latest stored response is unusable.
+
+    ``options`` are those of ``search_plan``. By default stored results are not used again, since the
+    stored result is the failure.
+    """
+    failed = O.failed_searches(C.search_files(spark, data_dir))
+    return _with_options(failed, options, SEARCH_OPTIONS | EXTRA_OPTIONS | {"no_cache": True})
 
 
 def payload_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -231,3 +244,15 @@ def price_level_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses' reported price level and typical range against their
     cheapest offer, per route and level."""
     return O.price_level_check(C.search_files(spark, data_dir))
+
+
+def unified_fares_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write fare events, collected offers and bookings as one fare table, partitioned by source."""
+    aliases = C.table(spark, data_dir, "city_aliases")
+    keep = ("scrape_timestamp", "airline", "departure_id", "arrival_id", "departure_hour", "arrival_hour", "duration_minutes", "stops", "travel_date")
+    rupees = P.normalize_currency(C.offer_table(spark, data_dir), C.table(spark, data_dir, "fx_rates"), keep=keep)
+    offers = O.offers_to_events(rupees.withColumn("price", F.col("price_inr")), aliases)
+    fares = unify_fares(C.silver(spark, data_dir), offers, C.table(spark, data_dir, "bookings"), aliases)
+    path = f"{out_dir or run_dir(spark, 'unified')}/fares"
+    fares.write.mode("overwrite").partitionBy("source").parquet(path)
+    return spark.read.schema(fares.schema).parquet(path).select(*fares.columns)

@@ -185,3 +185,24 @@ def test_message_accounting(spark):
     )
     got = {r.broker_date.day: (r.messages, r.unreadable, r.invalid, r.duplicate, r.kept) for r in Q.message_accounting(bronze).collect()}
     assert got == {1: (3, 0, 1, 1, 1), 2: (3, 1, 1, 1, 0), 3: (1, 1, 0, 0, 0)}
+
+
+def test_fields_of_the_wrong_kind_are_null(spark):
+    # Made-up payloads: event id, price and duration as bronze must read them.
+    payloads = {
+        '{"event_id": "a", "price": NaN, "duration": 1.5}': ("a", "nan", 1.5),
+        '{"event_id": 5, "price": "NaN", "duration": "7"}': (None, None, None),
+        '{"event_id": true, "price": true, "duration": [1]}': (None, None, None),
+        '{"event_id": "a", "event_id": "b", "price": 3}': ("b", 3.0, None),
+        "{'event_id': 'a', 'price': 1}": (None, None, None),
+        '{"event_id": "a", "price": 1} x': (None, None, None),
+        '{"event_id": "a", "price": 1}, {"event_id": "b"}': (None, None, None),
+        '{"event_id": "a", "price": 1': (None, None, None),
+        '[{"event_id": "a"}]': (None, None, None),
+    }
+    messages = spark.createDataFrame([(None, p.encode(), None) for p in payloads], "key binary, value binary, timestamp timestamp")
+    bronze = E.bronze_events(messages)
+    got = {r.payload: (r.event_id, "nan" if r.price is not None and r.price != r.price else r.price, r.duration) for r in bronze.collect()}
+    assert got == payloads
+    unreadable = {r.payload for r in bronze.where(Q.unparsable_payload(bronze["payload"])).collect()}
+    assert unreadable == set(list(payloads)[4:])
