@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -105,36 +106,42 @@ def _tokenizers(pair: TokenizerPair) -> tuple[ByteTokenizer, PieceTokenizer]:
     return ByteTokenizer(pair.byte_definition), PieceTokenizer(pair.piece_model)
 
 
-def align_window(a: list[int], b: list[int], a_tokens: list[bytes], b_tokens: list[bytes]) -> tuple[str, list[int]]:
+def align_window(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> tuple[str, list[int]]:
     """Groups of a window as text, and each of its links as ``a id * 2**32 + b id``."""
-    groups, links, first_a, first_b, i, j = [], [], 0, 0, 0, 0
-    end_a, end_b = len(a_tokens[a[0]]), len(b_tokens[b[0]])
+    groups, links, i, j = [], [], 0, 0
+    end_a, end_b, left, right = a_sizes[a[0]], b_sizes[b[0]], str(a[0]), str(b[0])
     while True:
         links.append((a[i] << _B_BITS) + b[j])
-        shared, next_a, next_b = end_a == end_b, end_a <= end_b, end_b <= end_a
-        i, j = i + next_a, j + next_b
-        if shared:
-            groups.append(",".join(map(str, a[first_a:i])) + "|" + ",".join(map(str, b[first_b:j])))
-            first_a, first_b = i, j
+        if end_a < end_b:
+            i += 1
+            end_a += a_sizes[a[i]]
+            left += f",{a[i]}"
+        elif end_b < end_a:
+            j += 1
+            end_b += b_sizes[b[j]]
+            right += f",{b[j]}"
+        else:
+            groups.append(f"{left}|{right}")
+            i, j = i + 1, j + 1
             if i == len(a):
                 return ";".join(groups), links
-        end_a += len(a_tokens[a[i]]) if next_a else 0
-        end_b += len(b_tokens[b[j]]) if next_b else 0
+            end_a, end_b, left, right = end_a + a_sizes[a[i]], end_b + b_sizes[b[j]], str(a[i]), str(b[j])
 
 
 class _Windows:
     """Alignments of windows that a task has met, found by the ids of both tokenizers."""
 
     def __init__(self, a_tokens: list[bytes], b_tokens: list[bytes]):
-        self.a_tokens, self.b_tokens = a_tokens, b_tokens
-        self.a_sizes, self.b_sizes = (np.array([len(t) for t in tokens], np.int64) for tokens in (a_tokens, b_tokens))
+        self.sizes = [[len(t) for t in tokens] for tokens in (a_tokens, b_tokens)]
+        self.a_sizes, self.b_sizes = (np.array(sizes, np.int64) for sizes in self.sizes)
         self.a_spaced, self.b_spaced = (np.array([t[:1] == b" " for t in tokens]) for tokens in (a_tokens, b_tokens))
         self.clear()
 
     def clear(self) -> None:
         self.known: dict[tuple[bytes, bytes], int] = {}
         self.groups: list[str] = []
-        self.links: list[np.ndarray] = []
+        # The links of all windows, and where each window's end.
+        self.links, self.ends = array("q"), array("q", [0])
 
     def cut(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each window starts among the tokens ``a`` and ``b`` of one document."""
@@ -146,22 +153,32 @@ class _Windows:
         _, at_a, at_b = np.intersect1d(starts_a[spaced_a], starts_b[spaced_b], assume_unique=True, return_indices=True)
         return spaced_a[at_a], spaced_b[at_b]
 
-    def find(self, a: np.ndarray, b: np.ndarray) -> list[int]:
+    def find(self, a: list[int], b: list[int]) -> list[int]:
         """Number of each window of a document."""
-        from_a, from_b = self.cut(a, b)
-        ends_a, ends_b = (4 * np.r_[x[1:], len(ids)] for x, ids in ((from_a, a), (from_b, b)))
-        data_a, data_b, known, found = a.tobytes(), b.tobytes(), self.known, []
-        for i, j, k, m in zip((4 * from_a).tolist(), ends_a.tolist(), (4 * from_b).tolist(), ends_b.tolist(), strict=True):
-            key = data_a[i:j], data_b[k:m]
+        ids_a, ids_b = np.array(a, np.uint32), np.array(b, np.uint32)
+        from_a, from_b = (x.tolist() for x in self.cut(ids_a, ids_b))
+        data_a, data_b, known, found = ids_a.tobytes(), ids_b.tobytes(), self.known, []
+        for i, j, k, m in zip(from_a, [*from_a[1:], len(a)], from_b, [*from_b[1:], len(b)], strict=True):
+            key = data_a[4 * i : 4 * j], data_b[4 * k : 4 * m]
             number = known.get(key)
             if number is None:
                 number = known[key] = len(self.groups)
-                groups, links = align_window(a[i // 4 : j // 4].tolist(), b[k // 4 : m // 4].tolist(), self.a_tokens, self.b_tokens)
+                groups, links = align_window(a[i:j], b[k:m], *self.sizes)
                 self.groups.append(groups)
-                self.links.append(np.array(links, np.int64))
+                self.links.extend(links)
+                self.ends.append(len(self.links))
             found.append(number)
         return found
 
+    def count(self, found: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct links of the windows ``found``, and how often each occurs."""
+        numbers, often = np.unique(found, return_counts=True)
+        ends = np.frombuffer(self.ends, np.int64)
+        sizes = ends[numbers + 1] - ends[numbers]
+        place = np.arange(sizes.sum()) + np.repeat(ends[numbers + 1] - np.cumsum(sizes), sizes)
+        links, which = np.unique(np.frombuffer(self.links, np.int64)[place], return_inverse=True)
+        return links, np.bincount(which, np.repeat(often, sizes)).astype(np.int64)
+
 
 _ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups string, links array<long>, times array<long>"
 
@@ -204,11 +221,8 @@ def _aligned(text: str | None, a_side: ByteTokenizer, b_side: PieceTokenizer, wi
         return none
     if len(windows.groups) > WINDOWS:
         windows.clear()
-    found = windows.find(np.array(a, np.uint32), np.array(b, np.uint32))
-    numbers, often = np.unique(found, return_counts=True)
-    parts = [windows.links[i] for i in numbers.tolist()]
-    links, place = np.unique(np.concatenate(parts), return_inverse=True)
-    times = np.bincount(place, np.repeat(often, [len(x) for x in parts])).astype(np.int64)
+    found = windows.find(a, b)
+    links, times = windows.count(found)
     groups = ";".join([windows.groups[i] for i in found])
     return len(a), len(b), groups.count("|"), int(times.sum()), groups, links, times
 
