@@ -184,6 +184,20 @@ def run_layers(
     return queries
 
 
+def dropped_rows(query: StreamingQuery) -> int:
+    """Rows that a query's watermark has dropped as late, from the progress that Spark keeps of it."""
+    return sum(state.numRowsDroppedByWatermark for progress in query.recentProgress for state in progress.stateOperators)
+
+
+def late_events(spark: SparkSession, root: str) -> DataFrame:
+    """Valid events of the stored bronze table of which the silver table has no copy.
+
+    Once both queries have read all their input, these are the events that silver's watermark dropped.
+    """
+    bronze = read_layer(spark, root, "bronze").filter(is_valid_fare())
+    return bronze.join(read_layer(spark, root, "silver").select("event_id"), "event_id", "left_anti")
+
+
 def read_layer(spark: SparkSession, root: str, layer: str) -> DataFrame:
     """Read a stored layer table (batch snapshot)."""
     schema = {"bronze": BRONZE_SCHEMA, "silver": SILVER_SCHEMA, "gold": GOLD_WINDOW_SCHEMA}[layer]

@@ -8,7 +8,6 @@ observation in event-time order across micro-batches, with keyed state.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -113,13 +112,14 @@ ALERT_SCHEMA = T.StructType(
     ]
 )
 
-# Per offer key: the last observation already compared, and observations
-# still waiting for the watermark, as JSON {"<micros>": price}.
+# Per offer key: the last observation already compared, and the times and
+# prices of those still waiting for the watermark.
 _STATE_SCHEMA = T.StructType(
     [
         T.StructField("last_micros", T.LongType()),
         T.StructField("last_price", T.LongType()),
-        T.StructField("pending", T.StringType()),
+        T.StructField("waiting_micros", T.ArrayType(T.LongType())),
+        T.StructField("waiting_prices", T.ArrayType(T.LongType())),
     ]
 )
 
@@ -140,8 +140,8 @@ def surge_state_function(threshold_percent: float = SURGE_THRESHOLD_PERCENT, flu
         wm_us = state.getCurrentWatermarkMs() * 1000
         last_us, last_price, pending = None, None, {}
         if state.exists:
-            last_us, last_price, pending_text = state.get
-            pending = {int(k): int(v) for k, v in json.loads(pending_text or "{}").items()}
+            last_us, last_price, times, prices = state.get
+            pending = dict(zip(times, prices, strict=True))
         for pdf in frames:
             for ts, price in zip(pdf["scrape_timestamp"], pdf["price"]):
                 if pd.isna(ts) or pd.isna(price):
@@ -166,7 +166,7 @@ def surge_state_function(threshold_percent: float = SURGE_THRESHOLD_PERCENT, flu
         if not pending and travel_end_us is not None and wm_us >= travel_end_us:
             state.remove()
         else:
-            state.update((last_us, last_price, json.dumps({str(k): v for k, v in pending.items()})))
+            state.update((last_us, last_price, list(pending), list(pending.values())))
             wake_ms = min(pending) // 1000 if pending else (travel_end_us // 1000 if travel_end_us else None)
             if wake_ms is not None and wake_ms >= state.getCurrentWatermarkMs():
                 state.setTimeoutTimestamp(wake_ms)
@@ -212,11 +212,11 @@ def drain_surge_state(
         *[F.col(f"key.{c}").alias(c) for c in OFFER_KEY],
         F.col("value.groupState.last_micros").alias("last_us"),
         F.col("value.groupState.last_price").alias("last_price"),
-        F.from_json("value.groupState.pending", "map<string,bigint>").alias("pending"),
+        F.arrays_zip("value.groupState.waiting_micros", "value.groupState.waiting_prices").alias("pending"),
     ).filter(F.size("pending") > 0)
-    waiting = keyed.select(
-        *OFFER_KEY, F.explode("pending").alias("us", "price")
-    ).select(*OFFER_KEY, F.col("us").cast("bigint").alias("us"), "price", F.lit(True).alias("waiting"))
+    waiting = keyed.select(*OFFER_KEY, F.explode("pending").alias("x")).select(
+        *OFFER_KEY, F.col("x.waiting_micros").alias("us"), F.col("x.waiting_prices").alias("price"), F.lit(True).alias("waiting")
+    )
     compared = keyed.filter(F.col("last_price").isNotNull()).select(
         *OFFER_KEY, F.col("last_us").alias("us"), F.col("last_price").alias("price"), F.lit(False).alias("waiting")
     )

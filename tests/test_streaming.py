@@ -81,6 +81,16 @@ def test_silver_drops_late_events_across_batches(spark, scratch):
     ids = sorted(r.event_id for r in spark.read.parquet(f"{scratch}/silver").collect())
     # e (10:30) arrives after 12:00 was seen: more than 10 minutes behind, dropped.
     assert ids == ["a", "b", "c", "d", "f"]
+    assert L.dropped_rows(q) == 1
+
+
+def test_late_events_are_kept_aside(spark, data_root, scratch):
+    late = streams.late_fare_rows(spark, f"{data_root}/sf0.1", scratch, parts=3)
+    silver = L.read_layer(spark, scratch, "silver")
+    valid = L.read_layer(spark, scratch, "bronze").where(E.is_valid_fare())
+    ids = {r.event_id for r in late.collect()}
+    assert ids and ids | {r.event_id for r in silver.collect()} == {r.event_id for r in valid.collect()}
+    assert late.join(silver, "event_id").isEmpty()
 
 
 def test_silver_keeps_the_earliest_copy_of_the_first_batch(spark, scratch):
