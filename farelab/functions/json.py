@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Text that starts with "{" and ends with "}" (surrounding white space allowed).
@@ -13,6 +13,12 @@ _OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
 _LENGTH = "_length"
 
 
+def accept_repeated_keys(df: DataFrame) -> DataFrame:
+    """Let the session of ``df`` read JSON objects that repeat a key; the last value counts."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
+
+
 def _with_length(text: Column) -> Column:
     """Text as the first item of a list that ends with its length.
 

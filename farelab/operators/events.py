@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farelab.functions.calendar import iso_date
-from farelab.functions.json import is_complete, json_number, json_text, object_items
+from farelab.functions.json import accept_repeated_keys, is_complete, json_number, json_text, object_items
 from farelab.functions.prices import is_positive_finite
 from farelab.operators.shaping import evaluate_once
 from farelab.functions.text import capitalize_words, clean_text, join_route, standard_city
@@ -35,7 +35,7 @@ def bronze_events(messages: DataFrame, ingested_at: Column | None = None) -> Dat
     and a payload that is not one complete object gives NULL in every field.
     """
     stamp = ingested_at if ingested_at is not None else F.current_timestamp()
-    decoded = messages.select(
+    decoded = accept_repeated_keys(messages).select(
         F.col("key").cast("string").alias("kafka_key"),
         F.col("value").cast("string").alias("payload"),
         F.col("timestamp").alias("kafka_timestamp"),

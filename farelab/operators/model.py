@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelab.functions.calendar import hour_slot, utc_date, utc_hour
@@ -53,6 +53,15 @@ def fare_features(silver: DataFrame, keep_event_date: bool = False) -> DataFrame
     return rows.select(*cols)
 
 
+def travel_features(travel_date: Column, seen_on: Column) -> dict[str, Column]:
+    """The features that a fare model takes from a travel date and the day on which the fare is seen."""
+    return {
+        "days_to_departure": F.datediff(travel_date, seen_on),
+        "travel_month": F.month(travel_date),
+        "travel_day_of_week": F.dayofweek(travel_date),
+    }
+
+
 def complete_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Rows without NULL or NaN in ``columns`` (all columns by default)."""
     return df.na.drop(how="any", subset=list(columns) if columns else None)
@@ -125,17 +134,23 @@ def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     return model.transform(df).select(*df.columns, "predicted_price")
 
 
-def regression_metrics(scored: DataFrame, label: str = "price", prediction: str = "predicted_price") -> DataFrame:
-    """One row: RMSE and R2 in one aggregation pass."""
+def regression_metrics(
+    scored: DataFrame, label: str = "price", prediction: str = "predicted_price", by: Sequence[str] = ()
+) -> DataFrame:
+    """RMSE and R2 in one aggregation pass: one row, or one for each value of ``by``.
+
+    R2 is null where all labels are equal.
+    """
     err = F.col(prediction) - F.col(label)
-    agg = scored.agg(
+    agg = scored.groupBy(*by).agg(
         F.avg(err * err).alias("_mse"),
         F.var_pop(label).alias("_var"),
         F.count(F.lit(1)).alias("_n"),
     )
     return agg.select(
+        *by,
         F.sqrt("_mse").alias("rmse"),
-        (F.lit(1.0) - F.col("_mse") / F.col("_var")).alias("r2"),
+        (F.lit(1.0) - F.try_divide(F.col("_mse"), F.col("_var"))).alias("r2"),
     )
 
 

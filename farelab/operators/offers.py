@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelab.functions.calendar import hour_slot, is_weekend, iso_date, utc_date, weekday_name
-from farelab.functions.json import parse_object
+from farelab.functions.json import accept_repeated_keys, parse_object
 from farelab.functions.prices import price_band, variant_price
 from farelab.functions.text import join_route
 from farelab.functions.times import parse_leg_time
@@ -36,7 +36,7 @@ def parse_searches(files: DataFrame) -> DataFrame:
     ``error_message``. ``corrupt``: the content is not exactly one complete
     JSON object. ``error``: it parses and has a non-null top-level ``error``.
     """
-    files = evaluate_once(files, "doc", parse_object(F.col("content")))
+    files = evaluate_once(accept_repeated_keys(files), "doc", parse_object(F.col("content")))
     doc = F.col("doc")
     err = _get(doc, "$.error", "variant")
     has_error = err.isNotNull() & ~F.is_variant_null(err)
@@ -252,11 +252,11 @@ def stops_word(stops: Column) -> Column:
     return F.when(stops == 0, F.lit("zero")).when(stops == 1, F.lit("one")).when(stops >= 2, F.lit("two_or_more"))
 
 
-def offers_to_events(offer_df: DataFrame, city_aliases: DataFrame) -> DataFrame:
+def offers_to_events(offer_df: DataFrame, city_aliases: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Offers in the fare-event schema, so collected offers join the stream.
 
     Airport codes become cities through exact alias matches; hours become
-    time-of-day buckets; minutes become hours.
+    time-of-day buckets; minutes become hours. ``keep`` names offer columns to carry along.
     """
     aliases = city_aliases.select("alias", "city")
     src = aliases.select(F.col("alias").alias("_sa"), F.col("city").alias("_src"))
@@ -277,6 +277,7 @@ def offers_to_events(offer_df: DataFrame, city_aliases: DataFrame) -> DataFrame:
         F.date_format(F.col("travel_date"), "yyyy-MM-dd").alias("date"),
         F.col("price").cast("double").alias("price"),
         F.lit("collector_offers").alias("ingestion_source"),
+        *keep,
     )
 
 

@@ -71,9 +71,14 @@ def distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_drilldown(spark: SparkSession, data_dir: str, route: str | None = None) -> DataFrame:
-    """Daily rows of one route; by default the route with most fare events."""
-    daily = C.gold_daily(spark, data_dir)
-    return M.route_drilldown(daily, route if route is not None else M.busiest_route(daily))
+    """Daily rows of one route; by default the route with most fare events.
+
+    Finding that route reads the daily table once more, so the table is stored first.
+    """
+    if route is not None:
+        return M.route_drilldown(C.gold_daily(spark, data_dir), route)
+    daily = daily_metrics_job(spark, data_dir)
+    return M.route_drilldown(daily, M.busiest_route(daily))
 
 
 def daily_fare_series(spark: SparkSession, data_dir: str) -> DataFrame:

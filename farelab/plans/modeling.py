@@ -10,8 +10,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelab.functions.calendar import hour_slot
+from farelab.functions.calendar import hour_slot, utc_date
+from farelab.functions.text import capitalize_words
 from farelab.operators import model as ML
+from farelab.operators.offers import offers_to_events
+from farelab.operators.pricing import normalize_currency
 from farelab.operators.schedule import dated_flights
 from farelab.plans import common as C
 from farelab.sources import sinks
@@ -186,6 +189,57 @@ def model_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return psi.unionByName(base_err).unionByName(cur_err)
 
 
+def model_backtest_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Error of a fare model per month of events, trained on all earlier months.
+
+    The features are stored by month, so each training reads the months it needs. Only the list of
+    months comes to the driver.
+    """
+    out = out_dir or run_dir(spark, "backtest")
+    features = ML.complete_rows(ML.fare_features(C.silver(spark, data_dir), keep_event_date=True))
+    months = features.withColumn("month", F.trunc("event_date", "month")).drop("event_date")
+    sinks.write_partitions(months, f"{out}/features", ["month"])
+    stored = spark.read.schema(months.schema).parquet(f"{out}/features")
+    counts = stored.groupBy("month").agg(F.count(F.lit(1)).alias("rows")).orderBy("month").collect()
+    earlier, tested = 0, []
+    for month, rows in counts:
+        if earlier:
+            model = ML.regression_pipeline(ML.FARE_CATEGORICAL, ML.FARE_NUMERIC).fit(stored.where(F.col("month") < F.lit(month)))
+            ML.predict(model, stored.where(F.col("month") == F.lit(month)).drop("month")).write.parquet(f"{out}/predictions/test_month={month}")
+            tested.append((month, earlier, rows))
+        earlier += rows
+    sizes = spark.createDataFrame(tested, "test_month date, train_rows bigint, test_rows bigint")
+    if not tested:
+        return sizes.select("*", F.lit(None).cast("double").alias("rmse"), F.lit(None).cast("double").alias("r2"))
+    predictions = spark.read.parquet(f"{out}/predictions")
+    return sizes.join(ML.regression_metrics(predictions, by=["test_month"]), "test_month")
+
+
+def offer_deals_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Collected offers with the fare that the saved model expects and the gap to it in percent; cheap offers lie below zero."""
+    keep = (
+        "scrape_timestamp", "airline", "flight_number", "departure_id", "arrival_id",
+        "departure_hour", "arrival_hour", "duration_minutes", "stops", "travel_date",
+    )
+    rupees = normalize_currency(C.offer_table(spark, data_dir), C.table(spark, data_dir, "fx_rates"), keep=keep)
+    offers = offers_to_events(rupees, C.table(spark, data_dir, "city_aliases"), keep=("flight_number", "travel_date", "price_inr"))
+    features = offers.withColumns(
+        {
+            "source_city": capitalize_words(F.col("source_city")),
+            "destination_city": capitalize_words(F.col("destination_city")),
+            **ML.travel_features(F.col("travel_date"), utc_date(F.col("event_time"))),
+        }
+    )
+    usable = ML.complete_rows(features, [*ML.FARE_CATEGORICAL, *ML.FARE_NUMERIC]).where("price_inr > 0 and duration > 0 and days_to_departure >= 0")
+    path = f"{out_dir or run_dir(spark, 'deals')}/offers"
+    gap = 100 * (F.col("price_inr") - F.col("predicted_price")) / F.col("predicted_price")
+    ML.predict(PipelineModel.load(current_fare_model(spark, data_dir)), usable).select(
+        "event_id", "airline", "flight_number", "source_city", "destination_city", "travel_date", "departure_time", "total_stops",
+        "duration", "days_to_departure", "price_inr", "predicted_price", gap.alias("price_gap_percent"),
+    ).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def fare_forecast_job(
     spark: SparkSession, data_dir: str, run_date: dt.date = dt.date(2026, 6, 1), days: int = 7, out_dir: str | None = None
 ) -> DataFrame:
@@ -200,9 +254,7 @@ def fare_forecast_job(
         {
             "departure_time": hour_slot(F.col("departure_hour")),
             "total_stops": F.lit("zero"),
-            "days_to_departure": F.datediff("travel_date", F.lit(run_date)),
-            "travel_month": F.month("travel_date"),
-            "travel_day_of_week": F.dayofweek("travel_date"),
+            **ML.travel_features(F.col("travel_date"), F.lit(run_date)),
         }
     )
     path = f"{out_dir or run_dir(spark, 'forecast')}/fares"

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 # Exact text forms for CSV exchange: microsecond instants with offset, text as
 # it is (outer blanks, line breaks, doubled quotes), null apart from empty text.
@@ -91,16 +91,26 @@ def register_tables(
     return out
 
 
+def _replace_in_texts(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    texts = [f.name for f in df.schema if isinstance(f.dataType, StringType)]
+    return df.withColumns({name: F.regexp_replace(F.col(f"`{name}`"), pattern, replacement) for name in texts})
+
+
+def _with_marked_texts(df: DataFrame) -> DataFrame:
+    """Texts that look like the null marker get one more backslash, which reading takes away."""
+    return _replace_in_texts(df, r"^(\\+N)\z", r"\\$1")
+
+
 def write_csv_export(df: DataFrame, path: str) -> None:
     """Export a table as CSV with a header row."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    _with_marked_texts(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an export back with its schema; a missing export is an empty table."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return _replace_in_texts(spark.read.schema(schema).options(**CSV_OPTIONS).csv(path), r"^\\(\\+N)\z", "$1")
 
 
 def archive_payloads(archive: DataFrame, path: str) -> None:
@@ -120,7 +130,7 @@ def archive_payloads(archive: DataFrame, path: str) -> None:
 def append_offers_csv(offers: DataFrame, path: str) -> None:
     """Append offers as CSV with header, one folder per scrape date."""
     (
-        offers.hint("rebalance", "scrape_date")
+        _with_marked_texts(offers).hint("rebalance", "scrape_date")
         .write.mode("append")
         .options(**CSV_OPTIONS)
         .partitionBy("scrape_date")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from farelab.operators import model as ML
 from farelab.operators.offers import failed_searches
 from farelab.operators.schedule import dated_flights
 from farelab.operators.unified import unify_fares
+from farelab.plans import common as C
 from farelab.plans import modeling, searches
 
 NOON = dt.datetime(2026, 3, 1, 12)
@@ -66,3 +68,22 @@ def test_forecast_lies_within_the_fares_learned_from(spark, data_root):
     fares = modeling.feature_table_job(spark, folder).toPandas()["price"]
     assert len(got) and got["predicted_price"].between(fares.min(), fares.max()).all()
     assert set(got["days_to_departure"]) <= set(range(1, 8)) and not got.duplicated(["airline", "flight_number", "source_city", "destination_city", "departure_hour", "travel_date"]).any()
+
+
+def test_offers_are_compared_with_the_fare_to_be_expected(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    got = modeling.offer_deals_job(spark, folder).toPandas()
+    fares = modeling.feature_table_job(spark, folder).toPandas()["price"]
+    assert len(got) and got["predicted_price"].between(fares.min(), fares.max()).all()
+    assert ((got["price_gap_percent"] < 0) == (got["price_inr"] < got["predicted_price"])).all()
+    offers = searches.normalize_currency(spark, folder).toPandas()
+    prices = dict(zip(offers["path"] + "#" + offers["itinerary_index"].astype(str), offers["price_inr"], strict=True))
+    assert got["event_id"].is_unique and all(prices[r.event_id] == r.price_inr for r in got.itertuples())
+
+
+def test_each_month_is_predicted_from_all_earlier_ones(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    got = modeling.model_backtest_job(spark, folder).toPandas().sort_values("test_month")
+    assert (got["train_rows"] + got["test_rows"]).tolist()[:-1] == got["train_rows"].tolist()[1:]
+    total = ML.complete_rows(ML.fare_features(C.silver(spark, folder))).count()
+    assert got.iloc[-1][["train_rows", "test_rows"]].sum() == total and (got["rmse"] > 0).all()

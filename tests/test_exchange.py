@@ -5,26 +5,26 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from farelab.functions.json import is_object, parse_object
+from farelab.functions.json import accept_repeated_keys, is_object, parse_object
 from farelab.plans import searches, streams
 from farelab.sources import sinks
 from farelab.sources.tables import with_scalars
 
 # Made-up payloads: complete objects, then damaged ones.
-WHOLE = ['{"event_id":"a","price":5}', ' {"a":{"b":[1]}} \n']
+WHOLE = ['{"event_id":"a","price":5}', ' {"a":{"b":[1]}} \n', '{"a":1,"a":2}', '{"a":{"b":1,"b":2}}']
 BROKEN = ['{"a":1} x', '{"a":1} {"b":2}', '{"a":1} x}', '{"a":1}] {"b":2}', '{"a":1}, {"b":2}', '{"a":1', "[1]", "", "5", None]
 
 
 def test_only_one_complete_object_is_read(spark):
     rows = spark.createDataFrame([(k, x) for k, x in enumerate(WHOLE + BROKEN)], "k int, text string")
-    got = rows.select("k", is_object(F.col("text")).alias("whole"), parse_object(F.col("text")).isNotNull().alias("parsed")).orderBy("k").collect()
+    got = accept_repeated_keys(rows).select("k", is_object(F.col("text")).alias("whole"), parse_object(F.col("text")).isNotNull().alias("parsed")).orderBy("k").collect()
     assert [r.whole for r in got] == [True] * len(WHOLE) + [False] * len(BROKEN)
     assert [r.parsed for r in got] == [True] * len(WHOLE) + [False] * len(BROKEN)
 
 
 def test_csv_export_reads_back_the_same_rows(spark, scratch):
     # Made-up texts with everything that CSV can spoil.
-    texts = [" a ", 'say "hi"', "back\\slash", "two\nlines", "", None, "a,b", "\t", "ü"]
+    texts = [" a ", 'say "hi"', "back\\slash", "two\nlines", "", None, "a,b", "\t", "ü", "\\N", "\\\\N", "\\N\n", "N"]
     df = spark.createDataFrame([(k, x) for k, x in enumerate(texts)], "k int, text string")
     sinks.write_csv_export(df, f"{scratch}/csv")
     back = sinks.read_csv_export(spark, f"{scratch}/csv", df.schema).orderBy("k").collect()
