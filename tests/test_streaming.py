@@ -75,8 +75,9 @@ def test_silver_drops_late_events_across_batches(spark, scratch):
         spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(src)
     stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
     silver = L.silver_stream(E.bronze_events(stream))
-    q = (silver.writeStream.format("parquet").option("path", f"{scratch}/silver")
-         .option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start())
+    with L.silver_settings(spark):
+        q = (silver.writeStream.format("parquet").option("path", f"{scratch}/silver")
+             .option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start())
     q.awaitTermination()
     ids = sorted(r.event_id for r in spark.read.parquet(f"{scratch}/silver").collect())
     # e (10:30) arrives after 12:00 was seen: more than 10 minutes behind, dropped.
@@ -107,11 +108,8 @@ def test_silver_keeps_the_earliest_copy_of_the_first_batch(spark, scratch):
         events = [{"event_id": i, "event_time": t and f"2025-01-01T{t}:00Z", "price": p, "duration": 1.0} for i, t, p in rows]
         values = [(None, bytearray(json.dumps(e).encode()), None) for e in events]
         spark.createDataFrame(values, schema).repartition(3).write.mode("append").parquet(f"{scratch}/in")
-        spark.conf.set(L.MULTIPLE_STATEFUL, "false")
-        try:
+        with L.silver_settings(spark):
             silver.writeStream.format("parquet").option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/check").trigger(availableNow=True).start().awaitTermination()
-        finally:
-            spark.conf.unset(L.MULTIPLE_STATEFUL)
     got = {r.event_id: (r.price, r.event_time is None, r.kafka_timestamp) for r in spark.read.parquet(f"{scratch}/out").collect()}
     assert got == {"a": (2.0, False, None), "b": (5.0, False, None), "c": (6.0, True, None), "d": (8.0, False, None), "f": (11.0, False, None), "g": (12.0, True, None)}
 
