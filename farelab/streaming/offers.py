@@ -1,8 +1,7 @@
 """Keyed streams over archived search responses.
 
 ``latest_fares_query`` keeps a lookup table of the latest fare per offer key
-current by writing, per micro-batch, only the keys whose fare moved forward
-in time. ``surge_alerts_query`` compares each offer with its previous
+current by writing the latest fares of each micro-batch and merging them in steps. ``surge_alerts_query`` compares each offer with its previous
 observation in event-time order across micro-batches, with keyed state.
 """
 
@@ -34,56 +33,69 @@ LATEST_SCHEMA = T.StructType(
 )
 
 
-def _key_match(left: DataFrame, right: DataFrame):
-    cond = None
-    for c in OFFER_KEY:
-        term = left[c].eqNullSafe(right[f"_s_{c}"])
-        cond = term if cond is None else cond & term
-    return cond
+# Runs of one level that are merged into one of the next level.
+MERGED_RUNS = 8
+
+
+def _run(table_path: str, level: int, last: int) -> str:
+    """Folder with the latest fares of the ``MERGED_RUNS ** level`` micro-batches that end with ``last``."""
+    return f"{table_path}/level={level}/last={last}"
+
+
+def _is_complete(spark: SparkSession, run: str) -> bool:
+    return path_exists(spark, f"{run}/_SUCCESS")
+
+
+def current_runs(spark: SparkSession, table_path: str) -> list[str]:
+    """The fewest runs that hold all micro-batches: at most ``MERGED_RUNS`` per level."""
+    level = 0
+    while _is_complete(spark, _run(table_path, level + 1, MERGED_RUNS ** (level + 1) - 1)):
+        level += 1
+    runs, batches = [], 0
+    while level >= 0:
+        run = _run(table_path, level, batches + MERGED_RUNS**level - 1)
+        if _is_complete(spark, run):
+            runs.append(run)
+            batches += MERGED_RUNS**level
+        else:
+            level -= 1
+    return runs
 
 
 def read_latest(spark: SparkSession, table_path: str) -> DataFrame:
     """The lookup table: one row per offer key with its latest fare."""
-    if not path_exists(spark, table_path):
+    runs = current_runs(spark, table_path)
+    if not runs:
         return spark.createDataFrame([], LATEST_SCHEMA)
-    return latest_from_history(spark.read.parquet(table_path)).select(*LATEST_SCHEMA.fieldNames())
+    return latest_from_history(spark.read.schema(LATEST_SCHEMA).parquet(*runs))
 
 
 def upsert_latest(batch: DataFrame, batch_id: int, table_path: str) -> None:
-    """Write the keys of one micro-batch whose latest fare is newer than stored.
+    """Add the latest fares of one micro-batch to the lookup table.
 
-    Rows go to the partition of their travel date and this batch id, so a
-    replayed batch rewrites exactly what it wrote before (dynamic partition
-    overwrite) and the table is unchanged.
+    A micro-batch reads nothing of the table: its fares become a run of their own, and the newest fare of
+    a key counts when the table is read. Each ``MERGED_RUNS`` runs of a level are merged into one of the
+    next, so a fare is rewritten a few times only and a reader opens few runs, however many micro-batches
+    there were. Merged runs stay for readers that still use them; a retention rule may delete them later.
+
+    A replayed micro-batch finds its run complete and only makes up for merges that were cut short. The
+    table belongs to one checkpoint, whose micro-batches are numbered from 0.
     """
     spark = batch.sparkSession
-    kept = fresh = latest_from_history(observations(offers(batch))).persist()
-    if path_exists(spark, table_path):
-        # Only partitions of travel dates in this batch can change. The set of
-        # dates is bounded by the booking horizon, not by the data volume.
-        dates = [r.travel_date for r in fresh.select("travel_date").distinct().collect()]
-        touched = F.col("travel_date").isin([d for d in dates if d is not None])
-        if None in dates:
-            touched = touched | F.col("travel_date").isNull()
-        stored = (
-            spark.read.parquet(table_path)
-            .filter(touched & (F.col("batch_id") != batch_id))
-        )
-        current = latest_from_history(stored).select(
-            *[F.col(c).alias(f"_s_{c}") for c in OFFER_KEY], F.col("scrape_timestamp").alias("_s_ts")
-        )
-        joined = fresh.join(current, _key_match(fresh, current), "left")
-        fresh = joined.filter(
-            F.col("_s_ts").isNull() | (F.col("scrape_timestamp") > F.col("_s_ts"))
-        ).select(*fresh.columns)
-    (
-        fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("travel_date", "batch_id")
-        .parquet(table_path)
-    )
-    kept.unpersist()
+
+    def store(fares: DataFrame, level: int) -> None:
+        run = _run(table_path, level, batch_id)
+        if not _is_complete(spark, run):
+            # Rows that a broken attempt may have left do no harm: they are the same fares.
+            fares.write.mode("append").parquet(run)
+
+    store(latest_from_history(observations(offers(batch))), 0)
+    level, width = 1, MERGED_RUNS
+    while (batch_id + 1) % width == 0:
+        size = width // MERGED_RUNS
+        parts = [_run(table_path, level - 1, batch_id - k * size) for k in range(MERGED_RUNS)]
+        store(latest_from_history(spark.read.schema(LATEST_SCHEMA).parquet(*parts)), level)
+        level, width = level + 1, width * MERGED_RUNS
 
 
 def latest_fares_query(

@@ -14,6 +14,7 @@ from farelab.plans import common as C
 from farelab.plans import searches, streams
 from farelab.sources.schemas import MESSAGE_SCHEMA
 from farelab.streaming import layers as L
+from farelab.streaming import offers as streaming_offers
 from farelab.streaming.offers import latest_from_history, read_latest, upsert_latest
 
 GOLD_COLS = ["window_start", "window_end", "airline", "source_city", "destination_city", "route",
@@ -127,6 +128,17 @@ def test_latest_fares_upsert_is_idempotent(spark, sf_dir, scratch):
     assert latest_from_history(spark.read.parquet(table)).count() == len(want)
 
 
+def test_latest_fares_of_many_batches_are_read_from_few_runs(spark, sf_dir, scratch, monkeypatch):
+    monkeypatch.setattr(streaming_offers, "MERGED_RUNS", 2)
+    files, table = C.search_files(spark, sf_dir), f"{scratch}/latest"
+    for batch in range(7):
+        upsert_latest(files.where(F.pmod(F.xxhash64("path"), F.lit(7)) == batch), batch, table)
+    runs = [run.removeprefix(f"{table}/") for run in streaming_offers.current_runs(spark, table)]
+    assert runs == ["level=2/last=3", "level=1/last=5", "level=0/last=6"]
+    want = sorted(searches.latest_fares(spark, sf_dir).drop("observations").collect())
+    assert sorted(read_latest(spark, table).collect()) == want
+
+
 def test_surge_alert_stream_equals_batch(spark, sf_dir, scratch):
     alerts = streams.surge_alerts_stream(spark, sf_dir, f"{scratch}/alerts")
     batch = searches.fare_surges(spark, sf_dir).filter("surge_flag")
