@@ -65,8 +65,8 @@ def train_regression(
     labelled = spark.read.parquet(split_path)
     train = labelled.filter(F.col("split") == "train").drop("split")
     test = labelled.filter(F.col("split") == "test").drop("split")
-    model = ML.regression_pipeline(categorical, numeric).fit(train)
-    tested = ML.predict(model, test)
+    model = ML.fit_regression(train, categorical, numeric)
+    tested = ML.predict(model, ML.spread_rows(test, [*categorical, *numeric]))
     if model_name:
         model_path = publish_model(spark, model, model_name, predictions=tested)
         pred_path = predictions_path(model_path)
@@ -116,7 +116,8 @@ def fare_scoring_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     model = PipelineModel.load(current_fare_model(spark, data_dir))
     clean = ML.complete_rows(feature_table_job(spark, data_dir, out))
     scored_path = f"{out}/scored"
-    ML.predict(model, clean).write.mode("overwrite").parquet(scored_path)
+    features = [*ML.FARE_CATEGORICAL, *ML.FARE_NUMERIC]
+    ML.predict(model, ML.spread_rows(clean, features)).write.mode("overwrite").parquet(scored_path)
     return spark.read.parquet(scored_path)
 
 
@@ -204,8 +205,9 @@ def model_backtest_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     earlier, tested = 0, []
     for month, rows in counts:
         if earlier:
-            model = ML.regression_pipeline(ML.FARE_CATEGORICAL, ML.FARE_NUMERIC).fit(stored.where(F.col("month") < F.lit(month)))
-            ML.predict(model, stored.where(F.col("month") == F.lit(month)).drop("month")).write.parquet(f"{out}/predictions/test_month={month}")
+            model = ML.fit_regression(stored.where(F.col("month") < F.lit(month)), ML.FARE_CATEGORICAL, ML.FARE_NUMERIC)
+            test = ML.spread_rows(stored.where(F.col("month") == F.lit(month)).drop("month"), [*ML.FARE_CATEGORICAL, *ML.FARE_NUMERIC])
+            ML.predict(model, test).write.parquet(f"{out}/predictions/test_month={month}")
             tested.append((month, earlier, rows))
         earlier += rows
     sizes = spark.createDataFrame(tested, "test_month date, train_rows bigint, test_rows bigint")

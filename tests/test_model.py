@@ -81,3 +81,22 @@ def test_feature_rows_keep_same_day_and_drop_past(spark, sf_dir):
     feats = ML.fare_features(C.silver(spark, sf_dir))
     assert feats.filter(F.col("days_to_departure") < 0).count() == 0
     assert feats.filter(F.col("days_to_departure") == 0).count() > 0
+
+
+def test_rows_of_one_file_train_and_score_in_many_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ML, "FEW_ROWS", 100)
+    monkeypatch.setattr(ML, "ROWS_PER_TASK", 100)
+    # Made-up fares in a single file.
+    made = spark.range(2000).selectExpr("concat('A', id % 3) AS airline", "cast(id % 7 AS int) AS stops", "cast(100 * (id % 7) + id % 3 AS double) AS price")
+    made.coalesce(1).write.parquet(f"{scratch}/fares")
+    stored = spark.read.parquet(f"{scratch}/fares")
+    spread = ML.spread_rows(stored, ["airline", "stops"])
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert stored.rdd.getNumPartitions() == 1 and sum(sizes) == 2000 and max(sizes) <= 110
+    assert spread.exceptAll(stored).isEmpty() and stored.exceptAll(spread).isEmpty()
+    assert ML.spread_rows(stored.limit(100), ["airline"]).rdd.getNumPartitions() == 1
+    tasks = []
+    fit = ML.RandomForestRegressor.fit
+    monkeypatch.setattr(ML.RandomForestRegressor, "fit", lambda forest, rows: (tasks.append(rows.rdd.getNumPartitions()), fit(forest, rows))[1])
+    model = ML.fit_regression(stored, ["airline"], ["stops"])
+    assert tasks == [20] and ML.regression_metrics(ML.predict(model, spread)).first().r2 > 0.9
