@@ -124,65 +124,78 @@ ALERT_SCHEMA = T.StructType(
     ]
 )
 
-# Per offer key: the last observation already compared, and the times and
-# prices of those still waiting for the watermark.
+# Offers are compared within their route and travel date: each group is one call of a Python function, and
+# there are far fewer of these groups than offers.
+SEARCH_KEY = OFFER_KEY[:2]
+_OFFER = OFFER_KEY[2:]
+
+# Per route and travel date: the observations waiting for the watermark and the last compared one of each offer.
+_STATE_FIELDS = (*_OFFER, "micros", "price", "waiting")
 _STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("last_micros", T.LongType()),
-        T.StructField("last_price", T.LongType()),
-        T.StructField("waiting_micros", T.ArrayType(T.LongType())),
-        T.StructField("waiting_prices", T.ArrayType(T.LongType())),
+    [T.StructField(c, T.ArrayType(T.StringType())) for c in _OFFER]
+    + [
+        T.StructField("micros", T.ArrayType(T.LongType())),
+        T.StructField("price", T.ArrayType(T.LongType())),
+        T.StructField("waiting", T.ArrayType(T.BooleanType())),
     ]
 )
 
 
 def surge_state_function(threshold_percent: float = SURGE_THRESHOLD_PERCENT, flush: bool = False):
-    """State function for ``applyInPandasWithState``.
+    """State function for ``applyInPandasWithState`` over the offers of a route and travel date.
 
     Observations wait in state until the watermark passes them, then are
-    compared in scrape-time order with the key's previous observation; an
+    compared in scrape-time order with the offer's previous observation; an
     arriving observation already behind the watermark is dropped as late.
-    A key's state is removed once nothing waits and its travel date has
+    The state is removed once nothing waits and the travel date has
     passed the watermark. With ``flush`` every waiting observation is
     compared at once (used to drain state when input has ended).
     """
 
     def fn(key, frames: Iterator[pd.DataFrame], state):
-        route, travel_date, flight_number, travel_class, currency = key
+        route, travel_date = key
         wm_us = state.getCurrentWatermarkMs() * 1000
-        last_us, last_price, pending = None, None, {}
+        last, pending = {}, {}
         if state.exists:
-            last_us, last_price, times, prices = state.get
-            pending = dict(zip(times, prices, strict=True))
+            for *offer, us, price, waiting in zip(*state.get, strict=True):
+                if waiting:
+                    pending.setdefault(tuple(offer), {})[us] = price
+                else:
+                    last[tuple(offer)] = (us, price)
         for pdf in frames:
-            for ts, price in zip(pdf["scrape_timestamp"], pdf["price"]):
+            for *offer, ts, price in pdf[[*_OFFER, "scrape_timestamp", "price"]].itertuples(index=False, name=None):
                 if pd.isna(ts) or pd.isna(price):
                     continue
                 us = int(pd.Timestamp(ts).value // 1000)
                 if wm_us > 0 and us < wm_us:
                     continue
                 p = int(price)
-                pending[us] = min(pending.get(us, p), p)
+                prices = pending.setdefault(tuple(None if pd.isna(text) else text for text in offer), {})
+                prices[us] = min(prices.get(us, p), p)
         out = []
-        for us in sorted(u for u in pending if flush or u <= wm_us):
-            p = pending.pop(us)
-            if last_price is not None and 100 * (p - last_price) >= threshold_percent * last_price:
-                pct = 100.0 * (p - last_price) / last_price if last_price != 0 else None
-                out.append((route, travel_date, flight_number, travel_class, currency,
-                            pd.Timestamp(us * 1000, unit="ns", tz="UTC"), p, last_price, pct))
-            last_us, last_price = us, p
+        for offer, prices in pending.items():
+            for us in sorted(u for u in prices if flush or u <= wm_us):
+                p = prices.pop(us)
+                _, last_price = last.get(offer, (None, None))
+                if last_price is not None and 100 * (p - last_price) >= threshold_percent * last_price:
+                    pct = 100.0 * (p - last_price) / last_price if last_price != 0 else None
+                    out.append((route, travel_date, *offer, pd.Timestamp(us * 1000, unit="ns", tz="UTC"), p, last_price, pct))
+                last[offer] = (us, p)
         travel_end_us = (
             int(pd.Timestamp(travel_date).tz_localize("UTC").value // 1000) + 86_400_000_000
             if travel_date is not None else None
         )
-        if not pending and travel_end_us is not None and wm_us >= travel_end_us:
+        waiting = [(*offer, us, p, True) for offer, prices in pending.items() for us, p in prices.items()]
+        if not waiting and travel_end_us is not None and wm_us >= travel_end_us:
             state.remove()
-        else:
-            state.update((last_us, last_price, list(pending), list(pending.values())))
-            wake_ms = min(pending) // 1000 if pending else (travel_end_us // 1000 if travel_end_us else None)
+        elif waiting or last:
+            kept = waiting + [(*offer, us, p, False) for offer, (us, p) in last.items()]
+            state.update(tuple(list(column) for column in zip(*kept, strict=True)))
+            wake_ms = min(us for *_, us, _, _ in waiting) // 1000 if waiting else (travel_end_us // 1000 if travel_end_us else None)
             if wake_ms is not None and wake_ms >= state.getCurrentWatermarkMs():
                 state.setTimeoutTimestamp(wake_ms)
         if out:
+            out.sort(key=lambda alert: alert[len(OFFER_KEY)])
             yield pd.DataFrame(out, columns=ALERT_SCHEMA.fieldNames())
 
     return fn
@@ -197,7 +210,7 @@ def surge_alerts_stream(
     return (
         obs.select(*OFFER_KEY, "scrape_timestamp", "price")
         .withWatermark("scrape_timestamp", delay)
-        .groupBy(*OFFER_KEY)
+        .groupBy(*SEARCH_KEY)
         .applyInPandasWithState(
             surge_state_function(threshold_percent, flush),
             ALERT_SCHEMA,
@@ -220,20 +233,11 @@ def drain_surge_state(
     must not be resumed, or it would compare those observations again.
     """
     state = spark.read.format("statestore").load(checkpoint)
-    keyed = state.select(
-        *[F.col(f"key.{c}").alias(c) for c in OFFER_KEY],
-        F.col("value.groupState.last_micros").alias("last_us"),
-        F.col("value.groupState.last_price").alias("last_price"),
-        F.arrays_zip("value.groupState.waiting_micros", "value.groupState.waiting_prices").alias("pending"),
-    ).filter(F.size("pending") > 0)
-    waiting = keyed.select(*OFFER_KEY, F.explode("pending").alias("x")).select(
-        *OFFER_KEY, F.col("x.waiting_micros").alias("us"), F.col("x.waiting_prices").alias("price"), F.lit(True).alias("waiting")
-    )
-    compared = keyed.filter(F.col("last_price").isNotNull()).select(
-        *OFFER_KEY, F.col("last_us").alias("us"), F.col("last_price").alias("price"), F.lit(False).alias("waiting")
-    )
+    fields = F.arrays_zip(*(f"value.groupState.{c}" for c in _STATE_FIELDS))
+    kept = state.select(*(F.col(f"key.{c}").alias(c) for c in SEARCH_KEY), F.explode(fields).alias("o"))
+    observed = kept.select(*SEARCH_KEY, *(F.col(f"o.{c}").alias(c) for c in _STATE_FIELDS)).withColumnRenamed("micros", "us")
     w = Window.partitionBy(*OFFER_KEY).orderBy("us")
-    rows = waiting.unionByName(compared).withColumn("previous_price", F.lag("price").over(w))
+    rows = observed.withColumn("previous_price", F.lag("price").over(w))
     surge = (
         F.col("waiting")
         & F.col("previous_price").isNotNull()

@@ -148,6 +148,13 @@ def test_surge_alert_stream_equals_batch(spark, sf_dir, scratch):
     assert batch.select(cols).exceptAll(alerts.select(cols)).count() == 0
 
 
+def test_surge_state_is_kept_per_route_and_travel_date(spark, data_root, scratch):
+    sf = f"{data_root}/sf0.001"
+    streams.surge_alerts_stream(spark, sf, scratch)
+    groups = searches.price_changes(spark, sf).select("route", "travel_date").distinct().count()
+    assert 0 < spark.read.format("statestore").load(f"{scratch}/checkpoint").count() <= groups
+
+
 def test_silver_stream_matches_batch_silver(spark, data_root, scratch):
     sf = f"{data_root}/sf0.001"
     root = streams.silver_refine_job(spark, sf, f"{scratch}/s") and f"{scratch}/s"
