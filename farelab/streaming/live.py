@@ -41,31 +41,33 @@ def offer_messages(files: DataFrame, routes: DataFrame, holidays: DataFrame) ->
 
 
 def _compare(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Append the new offers of one offer key, and those known ones whose earlier price has changed.
+    """Append the new offers of one route and travel date, and those known ones whose earlier price has changed.
 
-    The state holds each offer of the key once: id, time, price, message, earlier price and version.
+    The state holds each offer once: id, flight, time, price, message, earlier price and version. Offers are
+    compared within their flight, which stands for the rest of the offer key.
     """
     if state.hasTimedOut:
         state.remove()
         return
-    known = {offer[0]: offer for offer in zip(*state.get, strict=True)} if state.exists else {}
+    known = {offer[:2]: offer for offer in zip(*state.get, strict=True)} if state.exists else {}
     for frame in frames:
-        for offer_id, micros, price, value in frame[["offer_id", "micros", "price", "value"]].itertuples(index=False):
+        for offer_id, flight, micros, price, value in frame[["offer_id", "flight", "micros", "price", "value"]].itertuples(index=False):
             # An offer that is published again stays as it is.
-            known.setdefault(offer_id, (offer_id, int(micros), int(price), value, None, 0))
-    lowest: dict[int, int] = {}
-    for _, micros, price, *_ in known.values():
-        lowest[micros] = min(price, lowest.get(micros, price))
-    times, offers, changed = sorted(lowest), [], []
-    for offer_id, micros, price, value, previous, version in known.values():
-        before = bisect_left(times, micros)
-        now = lowest[times[before - 1]] if before else None
+            known.setdefault((offer_id, flight), (offer_id, flight, int(micros), int(price), value, None, 0))
+    lowest: dict[str, dict[int, int]] = {}
+    for _, flight, micros, price, *_ in known.values():
+        prices = lowest.setdefault(flight, {})
+        prices[micros] = min(price, prices.get(micros, price))
+    times, offers, changed = {flight: sorted(prices) for flight, prices in lowest.items()}, [], []
+    for offer_id, flight, micros, price, value, previous, version in known.values():
+        before = bisect_left(times[flight], micros)
+        now = lowest[flight][times[flight][before - 1]] if before else None
         if version == 0 or now != previous:
             version += 1
             changed.append((value, now, version))
-        offers.append((offer_id, micros, price, value, now, version))
+        offers.append((offer_id, flight, micros, price, value, now, version))
     state.update(tuple(list(column) for column in zip(*offers, strict=True)))
-    state.setTimeoutTimestamp(times[-1] // 1000 + 86_400_000)
+    state.setTimeoutTimestamp(max(seen[-1] for seen in times.values()) // 1000 + 86_400_000)
     yield pd.DataFrame(changed, columns=["value", "previous_price", "version"]).astype({"previous_price": "Int64"})
 
 
@@ -77,9 +79,10 @@ def price_history(messages: DataFrame, threshold_percent: float = SURGE_THRESHOL
     value = F.col("value").cast("string")
     read = messages.select(value.alias("value"), F.from_json(value, _OFFER, _JSON_TIMES).alias("o"))
     comparable = F.col("o.price").isNotNull() & F.col("o.flight_number").isNotNull() & F.col("o.scrape_timestamp").isNotNull()
-    keyed = read.where(comparable).select(*(F.col(f"o.{c}") for c in OFFER_KEY), "o.scrape_timestamp", "o.offer_id", F.unix_micros("o.scrape_timestamp").alias("micros"), "o.price", "value")
-    state = "ids array<string>, micros array<bigint>, prices array<bigint>, messages array<string>, previous array<bigint>, versions array<int>"
-    compared = keyed.withWatermark("scrape_timestamp", f"{LONGEST_DELAY_DAYS} days").groupBy(*OFFER_KEY).applyInPandasWithState(_compare, _VERSIONED, state, "append", GroupStateTimeout.EventTimeTimeout)
+    flight = F.to_json(F.struct(*(F.col(f"o.{c}") for c in OFFER_KEY[2:])))
+    keyed = read.where(comparable).select("o.route", "o.travel_date", flight.alias("flight"), "o.scrape_timestamp", "o.offer_id", F.unix_micros("o.scrape_timestamp").alias("micros"), "o.price", "value")
+    state = "ids array<string>, flights array<string>, micros array<bigint>, prices array<bigint>, messages array<string>, previous array<bigint>, versions array<int>"
+    compared = keyed.withWatermark("scrape_timestamp", f"{LONGEST_DELAY_DAYS} days").groupBy("route", "travel_date").applyInPandasWithState(_compare, _VERSIONED, state, "append", GroupStateTimeout.EventTimeTimeout)
     single = read.where(~comparable).select("value", F.lit(None).cast("bigint").alias("previous_price"), F.lit(1).alias("version"))
     rows = compared.unionByName(single).withColumn("o", F.from_json("value", _OFFER, _JSON_TIMES)).select("o.*", "previous_price", "version")
     rows = rows.withColumn("price_change", F.col("price") - F.col("previous_price"))
