@@ -206,3 +206,13 @@ def test_fields_of_the_wrong_kind_are_null(spark):
     assert got == payloads
     unreadable = {r.payload for r in bronze.where(Q.unparsable_payload(bronze["payload"])).collect()}
     assert unreadable == set(list(payloads)[4:])
+
+
+def test_filters_do_not_read_a_field_again(spark):
+    # A made-up message.
+    event = '{"event_id": "a", "price": 5, "duration": 2.5, "airline": "Acme"}'
+    messages = spark.createDataFrame([(None, event.encode(), None)], "key binary, value binary, timestamp timestamp")
+    valid = E.valid_fares(E.bronze_events(messages)).select("event_id", "price", "duration")
+    assert valid.collect() == [("a", 5.0, 2.5)]
+    plan = valid._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("variant_get(") == 3
