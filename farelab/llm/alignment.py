@@ -1,19 +1,14 @@
 """Which tokens of two tokenizers cover the same text.
 
-Both tokenizers read a whole document. Where a token of each ends at the same byte and the next token
-of each starts with a space, the document is cut; such cuts lie between nearly all words. What remains
-are short windows of token ids, and most of them return again and again, so the alignment of a window
-is worked out once and found again by its ids.
-
-Inside a window, bytes where both tokenizers end a token separate groups, the smallest stretches that
-both cut alike. Two tokens are linked where their bytes overlap.
+Both tokenizers read a whole document. Two tokens are linked where their bytes overlap. Every stretch
+between two neighbouring token ends, of either side, lies in one token of each, so each stretch is one
+link. Bytes where both tokenizers end a token separate groups, the smallest stretches that both cut alike.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -31,8 +26,6 @@ from farelab.llm.storage import table_store
 
 #: Text that is aligned at a time, in bytes.
 CHUNK_BYTES = 1 << 22
-#: Windows that a task remembers; it then starts anew.
-WINDOWS = 1 << 17
 #: Links whose corpus-wide counts every task holds; the counts of all others are joined.
 HELD_LINKS = 1 << 20
 #: How byte-level tokenizers split text before they merge bytes.
@@ -101,83 +94,45 @@ class TokenizerPair:
             return cls(a.read(), b.read())
 
 
+class _Alignment:
+    """Aligns the tokens of both tokenizers over the same text."""
+
+    def __init__(self, a_side: ByteTokenizer, b_side: PieceTokenizer):
+        self.a_side, self.b_side = a_side, b_side
+        self.a_sizes, self.b_sizes = (np.array([len(t) for t in side.tokens], np.int64) for side in (a_side, b_side))
+        # How an id is written: each twice, inside a group and at the end of its side of the group.
+        self.written = [f"{i}{mark}" for side, marks in ((a_side, ",|"), (b_side, ",;")) for i in range(len(side.tokens)) for mark in marks]
+
+    def groups_and_links(self, a: np.ndarray, b: np.ndarray) -> tuple[str, np.ndarray]:
+        """Groups as text, and each link as ``a id * 2**32 + b id``."""
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        both = np.sort(np.r_[a_ends, b_ends], kind="stable")
+        again = both[1:] == both[:-1]
+        ends, shared = both[np.r_[True, ~again]], both[1:][again]
+        links = (a[np.searchsorted(a_ends, ends)] << _B_BITS) + b[np.searchsorted(b_ends, ends)]
+        a_group, b_group = np.searchsorted(shared, a_ends), np.searchsorted(shared, b_ends)
+        a_written = 2 * a + (shared[a_group] == a_ends)
+        b_written = 2 * (b + len(self.a_sizes)) + (shared[b_group] == b_ends)
+        # In each group the ids of a, then those of b.
+        order = np.argsort(np.r_[2 * a_group, 2 * b_group + 1], kind="stable")
+        return "".join(map(self.written.__getitem__, np.r_[a_written, b_written][order].tolist()))[:-1], links
+
+    def row(self, text: str | None) -> tuple:
+        """The columns of ``align_tokenizers`` for one text."""
+        none = (0, 0, 0, 0, "", [], [])
+        if not text:
+            return none
+        a, b, whole = self.a_side.encode(" " + text), self.b_side.encode(text), b" " + text.encode()
+        if any(b"".join(map(side.tokens.__getitem__, ids)) != whole for side, ids in ((self.a_side, a), (self.b_side, b))):
+            return none
+        groups, each = self.groups_and_links(np.array(a, np.int64), np.array(b, np.int64))
+        links, times = np.unique(each, return_counts=True)
+        return len(a), len(b), groups.count("|"), len(each), groups, links, times
+
+
 @lru_cache(maxsize=1)
-def _tokenizers(pair: TokenizerPair) -> tuple[ByteTokenizer, PieceTokenizer]:
-    return ByteTokenizer(pair.byte_definition), PieceTokenizer(pair.piece_model)
-
-
-def align_window(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> tuple[str, list[int]]:
-    """Groups of a window as text, and each of its links as ``a id * 2**32 + b id``."""
-    groups, links, i, j = [], [], 0, 0
-    end_a, end_b, left, right = a_sizes[a[0]], b_sizes[b[0]], str(a[0]), str(b[0])
-    while True:
-        links.append((a[i] << _B_BITS) + b[j])
-        if end_a < end_b:
-            i += 1
-            end_a += a_sizes[a[i]]
-            left += f",{a[i]}"
-        elif end_b < end_a:
-            j += 1
-            end_b += b_sizes[b[j]]
-            right += f",{b[j]}"
-        else:
-            groups.append(f"{left}|{right}")
-            i, j = i + 1, j + 1
-            if i == len(a):
-                return ";".join(groups), links
-            end_a, end_b, left, right = end_a + a_sizes[a[i]], end_b + b_sizes[b[j]], str(a[i]), str(b[j])
-
-
-class _Windows:
-    """Alignments of windows that a task has met, found by the ids of both tokenizers."""
-
-    def __init__(self, a_tokens: list[bytes], b_tokens: list[bytes]):
-        self.sizes = [[len(t) for t in tokens] for tokens in (a_tokens, b_tokens)]
-        self.a_sizes, self.b_sizes = (np.array(sizes, np.int64) for sizes in self.sizes)
-        self.a_spaced, self.b_spaced = (np.array([t[:1] == b" " for t in tokens]) for tokens in (a_tokens, b_tokens))
-        self.clear()
-
-    def clear(self) -> None:
-        self.known: dict[tuple[bytes, bytes], int] = {}
-        self.groups: list[str] = []
-        # The links of all windows, and where each window's end.
-        self.links, self.ends = array("q"), array("q", [0])
-
-    def cut(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each window starts among the tokens ``a`` and ``b`` of one document."""
-        starts_a = np.cumsum(self.a_sizes[a]) - self.a_sizes[a]
-        starts_b = np.cumsum(self.b_sizes[b]) - self.b_sizes[b]
-        spaced_a, spaced_b = np.flatnonzero(self.a_spaced[a]), np.flatnonzero(self.b_spaced[b])
-        # The first tokens start together, with or without a space.
-        spaced_a, spaced_b = (x if len(x) and x[0] == 0 else np.r_[0, x] for x in (spaced_a, spaced_b))
-        _, at_a, at_b = np.intersect1d(starts_a[spaced_a], starts_b[spaced_b], assume_unique=True, return_indices=True)
-        return spaced_a[at_a], spaced_b[at_b]
-
-    def find(self, a: list[int], b: list[int]) -> list[int]:
-        """Number of each window of a document."""
-        ids_a, ids_b = np.array(a, np.uint32), np.array(b, np.uint32)
-        from_a, from_b = (x.tolist() for x in self.cut(ids_a, ids_b))
-        data_a, data_b, known, found = ids_a.tobytes(), ids_b.tobytes(), self.known, []
-        for i, j, k, m in zip(from_a, [*from_a[1:], len(a)], from_b, [*from_b[1:], len(b)], strict=True):
-            key = data_a[4 * i : 4 * j], data_b[4 * k : 4 * m]
-            number = known.get(key)
-            if number is None:
-                number = known[key] = len(self.groups)
-                groups, links = align_window(a[i:j], b[k:m], *self.sizes)
-                self.groups.append(groups)
-                self.links.extend(links)
-                self.ends.append(len(self.links))
-            found.append(number)
-        return found
-
-    def count(self, found: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct links of the windows ``found``, and how often each occurs."""
-        numbers, often = np.unique(found, return_counts=True)
-        ends = np.frombuffer(self.ends, np.int64)
-        sizes = ends[numbers + 1] - ends[numbers]
-        place = np.arange(sizes.sum()) + np.repeat(ends[numbers + 1] - np.cumsum(sizes), sizes)
-        links, which = np.unique(np.frombuffer(self.links, np.int64)[place], return_inverse=True)
-        return links, np.bincount(which, np.repeat(often, sizes)).astype(np.int64)
+def _alignment(pair: TokenizerPair) -> _Alignment:
+    return _Alignment(ByteTokenizer(pair.byte_definition), PieceTokenizer(pair.piece_model))
 
 
 _ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups string, links array<long>, times array<long>"
@@ -195,12 +150,11 @@ def align_tokenizers(documents: DataFrame, pair: TokenizerPair) -> DataFrame:
     """
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a_side, b_side = _tokenizers(pair)
-        windows = _Windows(a_side.tokens, b_side.tokens)
+        alignment = _alignment(pair)
         for batch in batches:
             _, starts = text_bytes(batch.column(1))
             for first, last in spans(starts, CHUNK_BYTES):
-                rows = [_aligned(text, a_side, b_side, windows) for text in batch.column(1)[first:last].to_pylist()]
+                rows = [alignment.row(text) for text in batch.column(1)[first:last].to_pylist()]
                 columns = [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), _ARROW, strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column(0)[first:last], *columns], ["doc_id", *_NAMES])
 
@@ -212,21 +166,6 @@ _ARROW = [pa.int64()] * 4 + [pa.string()] + [pa.list_(pa.int64())] * 2
 _NAMES = [column.split()[0] for column in _ALIGNED.split(", ")]
 
 
-def _aligned(text: str | None, a_side: ByteTokenizer, b_side: PieceTokenizer, windows: _Windows) -> tuple:
-    none = (0, 0, 0, 0, "", [], [])
-    if not text:
-        return none
-    a, b, whole = a_side.encode(" " + text), b_side.encode(text), b" " + text.encode()
-    if b"".join(map(a_side.tokens.__getitem__, a)) != whole or b"".join(map(b_side.tokens.__getitem__, b)) != whole:
-        return none
-    if len(windows.groups) > WINDOWS:
-        windows.clear()
-    found = windows.find(a, b)
-    links, times = windows.count(found)
-    groups = ";".join([windows.groups[i] for i in found])
-    return len(a), len(b), groups.count("|"), int(times.sum()), groups, links, times
-
-
 def count_links(aligned: DataFrame, held: int = HELD_LINKS) -> DataFrame:
     """Add how common each document's links are in the whole corpus.
 

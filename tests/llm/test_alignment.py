@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from collections import Counter
 from itertools import accumulate
 
@@ -10,6 +11,7 @@ import pytest
 import sentencepiece
 import tokenizers
 
+from farelab.llm import alignment
 from farelab.llm.alignment import TokenizerPair, align_tokenizers, byte_symbols, count_links
 
 # Made-up texts; the last ones hold names of special tokens, the mark for a space and a very long blank.
@@ -73,3 +75,19 @@ def test_ids_may_repeat_and_tables_be_empty(spark, pair):
     twice = spark.createDataFrame([(1, "one two"), (1, "one two"), (None, "one")], "doc_id long, text string")
     assert sorted(r.count_sum for r in count_links(align_tokenizers(twice, pair)).collect()) == sorted(x[6] for x in _all_pairs(["one two", "one two", "one"]))
     assert count_links(align_tokenizers(twice.limit(0), pair)).count() == 0
+
+
+def test_new_words_need_no_calls_of_their_own(pair):
+    aligner = alignment._alignment(pair)
+
+    def calls(words: int) -> int:
+        # Made-up words of which none returns.
+        text, seen = " ".join(f"w{chr(97 + i % 26)}{i}q" for i in range(words)), []
+        sys.setprofile(lambda frame, event, arg: seen.append(event) if event == "call" else None)
+        try:
+            aligner.row(text)
+        finally:
+            sys.setprofile(None)
+        return len(seen)
+
+    assert calls(2000) == calls(20) < 100
