@@ -158,10 +158,11 @@ def _words(texts: pa.Array, joins: np.ndarray, size: int = SPAN_BYTES) -> Iterat
         yield a, b, run, a + filled[np.searchsorted(heads, first, "right") - 1], first, last, substring_names(run)(first, last)
 
 
-def _parts(texts: pa.Array) -> Iterator[pa.Array]:
-    """Slices of about ``PART_BYTES`` bytes, so that what is made of them never fills the memory for a whole batch."""
-    for a, b in spans(text_bytes(texts)[1], PART_BYTES):
-        yield texts.slice(a, b - a)
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices with about ``PART_BYTES`` bytes of ``text``, so that what is made of them never fills the memory for a whole batch."""
+    for batch in batches:
+        for a, b in spans(text_bytes(batch.column("text"))[1], PART_BYTES):
+            yield batch.slice(a, b - a)
 
 
 def count_words(texts: DataFrame, table: PieceTable) -> DataFrame:
@@ -169,8 +170,8 @@ def count_words(texts: DataFrame, table: PieceTable) -> DataFrame:
     joins = table.joins
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in _parts(batch.column(0))):
-            for _, _, run, _, first, last, names in _words(part, joins, COUNT_BYTES):
+        for part in _parts(batches):
+            for _, _, run, _, first, last, names in _words(part.column("text"), joins, COUNT_BYTES):
                 found, at, counts = np.unique(names, return_index=True, return_counts=True)
                 whole = run.tobytes()
                 words = [whole[a:b].decode() for a, b in zip(first[at].tolist(), last[at].tolist(), strict=True)]
@@ -414,21 +415,16 @@ def decode(ids: Column, table: Broadcast) -> Column:
     return texts(ids)
 
 
-def encode_checked(text: Column, table: Broadcast) -> Column:
-    """Piece ids of a text column, and whether decoding them gives the text back (null as empty).
+def encode_parts(batches: Iterator[pa.RecordBatch], table: PieceTable) -> Iterator[pa.RecordBatch]:
+    """``doc_id``, piece ids of ``text`` and whether decoding them gives the text back (null as empty).
 
-    Texts and ids cross between Spark and Python once, not once each for encoding and decoding.
+    Ids leave part by part, so neither Python nor Spark holds those of a whole batch.
     """
-
-    @F.arrow_udf("pieces array<int>, restored boolean")
-    def checked(texts: pa.Array) -> pa.Array:
-        ids, same = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.bool_())]
-        for part in _parts(texts):
-            ids.append(encode_texts(part, table.value))
-            same.append(pa.compute.equal(decode_texts(ids[-1], table.value), pa.compute.fill_null(part, "").cast(pa.string())))
-        return pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(same)], ["pieces", "restored"])
-
-    return checked(text)
+    for part in _parts(batches):
+        texts = part.column("text")
+        ids = encode_texts(texts, table)
+        same = pa.compute.equal(decode_texts(ids, table), pa.compute.fill_null(texts, "").cast(pa.string()))
+        yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, same], ["doc_id", "pieces", "restored"])
 
 
 def tokenize(documents: DataFrame, table: PieceTable, max_words: int = MAX_WORDS) -> DataFrame:
@@ -440,5 +436,6 @@ def tokenize(documents: DataFrame, table: PieceTable, max_words: int = MAX_WORDS
     """
     spark: SparkSession = documents.sparkSession
     shared = spark.sparkContext.broadcast(learn_words(documents, table, max_words))
-    encoded = documents.select("doc_id", encode_checked(F.col("text"), shared).alias("x"))
-    return encoded.select("doc_id", F.size("x.pieces").alias("n_pieces"), "x.pieces", "x.restored")
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    encoded = documents.select("doc_id", "text").mapInArrow(lambda batches: encode_parts(batches, shared.value), f"doc_id {kind}, pieces array<int>, restored boolean")
+    return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", "restored")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -88,22 +89,24 @@ class QualityModel:
 
 def train(texts: pa.Array, good: np.ndarray, epochs: int = EPOCHS) -> QualityModel:
     """Fit the weights, one text after the other in the given order."""
+    # The n-grams of a span stay in one array: an array for each text would take several times the memory.
     examples = []
     for a, b, buckets, text in _each_span(texts):
-        order = np.argsort(text, kind="stable")
-        for k, own in enumerate(np.split(buckets[order], np.searchsorted(text[order], np.arange(1, b - a)))):
-            found, counts = np.unique(own, return_counts=True)
-            examples.append((np.append(found, 1 << BUCKET_BITS), np.append(counts / np.sqrt(max(1, len(own))), 1.0), good[a + k]))
+        found, counts = np.unique(text << BUCKET_BITS | buckets, return_counts=True)
+        ends = np.searchsorted(found, np.arange(b - a + 1) << BUCKET_BITS)
+        examples.append((a, ends, (found & ((1 << BUCKET_BITS) - 1)).astype(np.int32), counts.astype(np.int32)))
     lead, squares = np.zeros((1 << BUCKET_BITS) + 1), np.zeros((1 << BUCKET_BITS) + 1)
 
     def weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
         return np.where(np.abs(z) <= L1, 0.0, (np.sign(z) * L1 - z) / ((BETA + np.sqrt(n)) / ALPHA + L2))
 
-    for _ in range(epochs):
-        for found, shares, label in examples:
+    for a, ends, buckets, counts in examples * epochs:
+        for k, (first, last) in enumerate(pairwise(ends)):
+            found, own = np.append(buckets[first:last], 1 << BUCKET_BITS), counts[first:last]
+            shares = np.append(own / np.sqrt(max(1, own.sum())), 1.0)
             z, n = lead[found], squares[found]
             w = weights(z, n)
-            gradient = (1 / (1 + np.exp(-np.clip(w @ shares, -30, 30))) - label) * shares
+            gradient = (1 / (1 + np.exp(-np.clip(w @ shares, -30, 30))) - good[a + k]) * shares
             lead[found] += gradient - (np.sqrt(n + gradient**2) - np.sqrt(n)) / ALPHA * w
             squares[found] += gradient**2
     fitted = weights(lead, squares)

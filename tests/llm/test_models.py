@@ -11,7 +11,7 @@ import sentencepiece
 from sentencepiece import sentencepiece_model_pb2 as proto
 
 from farelab.llm.language import REJECT_DEVIATIONS, fit_languages, identify_languages
-from farelab.llm.pieces import piece_table, read_pieces, tokenize
+from farelab.llm.pieces import PART_BYTES, encode_parts, piece_table, read_pieces, tokenize
 from farelab.llm.quality import score_quality
 
 # Made-up texts with odd white space, scripts and characters that no piece has.
@@ -99,3 +99,15 @@ def test_most_likely_pieces_like_the_library(spark):
     texts = ["".join(random.choices("abc ", k=random.randint(1, 30))) for _ in range(60)] + ["", "aéb"]
     for max_words in (1000, 0):
         _check(spark, piece_table(model), sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString()), texts, max_words)
+
+
+def test_pieces_leave_in_parts_of_a_batch():
+    """Made-up texts that are too long together for one part; ids stay with their texts."""
+    table = read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = ["word " * (PART_BYTES // 12) + str(k) for k in range(5)] + [None]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(6)), pa.array(texts)], ["doc_id", "text"])
+    parts = list(encode_parts(iter([batch]), table))
+    assert len(parts) > 1 and max(part.num_rows for part in parts) < 6
+    whole = pa.Table.from_batches(parts).to_pydict()
+    assert whole["doc_id"] == list(range(6)) and all(whole["restored"])
+    assert len({tuple(x) for x in whole["pieces"]}) == 6 and whole["pieces"][5] == []
